@@ -140,3 +140,9 @@ def table_row_counts(store: Store) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB): stored row counts of the eleven tables.
+LOAD_STORE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in TABLES
+)

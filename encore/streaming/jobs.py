@@ -38,6 +38,7 @@ TRACK_SALES_SCHEMA = StructType(
         StructField("track_id", LongType(), True),
         StructField("units", LongType(), True),
         StructField("revenue", DecimalType(38, 2), True),
+        StructField("line_count", LongType(), True),
     ]
 )
 
@@ -135,13 +136,21 @@ def track_sales_stream(
     max_files_per_trigger: int | None = None,
     state_store: str | None = ROCKSDB,
 ) -> DataFrame:
-    """Units sold and line revenue per track from the invoice-line stream, each line id once."""
+    """Units, line revenue and line count per track id from the line stream, each line id once.
+
+    Every track id seen in a line counts, known to the catalogue or not;
+    revenue is 0 when none of a track's lines has a price.
+    """
     _use_state_store(spark, state_store)
     sales = (
         table_stream(spark, source, "invoice_line", max_files_per_trigger)
         .dropDuplicates(["invoice_line_id"])
         .groupBy("track_id")
-        .agg(F.sum("quantity").cast("bigint").alias("units"), F.sum(line_revenue()).alias("revenue"))
+        .agg(
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.coalesce(F.sum(line_revenue()), F.lit(0)).alias("revenue"),
+            F.count(F.lit(1)).alias("line_count"),
+        )
     )
     table = UpsertTable(target, ["track_id"], TRACK_SALES_SCHEMA)
     _run(upsert_stream(sales, table, checkpoint, output_mode="update"))
@@ -159,6 +168,7 @@ FROM (SELECT DISTINCT * FROM invoice) WHERE invoice_date IS NOT NULL GROUP BY 1
 """
 
 TRACK_SALES_STREAM_SQL = """
-SELECT track_id, CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(unit_price * quantity) AS DECIMAL(38,2)) AS revenue
+SELECT track_id, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(coalesce(SUM(unit_price * quantity), 0) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS line_count
 FROM (SELECT DISTINCT * FROM invoice_line) GROUP BY track_id
 """
