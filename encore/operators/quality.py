@@ -322,7 +322,6 @@ DUPLICATE_EMAILS_SQL = """
 SELECT email, COUNT(*) AS duplicate_count FROM store_customer GROUP BY email HAVING COUNT(*) > 1
 """
 
-ADD_ALBUM_RELEASE_YEAR_SQL = "SELECT album_id, title, artist_id, CAST(NULL AS INTEGER) AS ReleaseYear FROM album"
 
 FILL_MISSING_CUSTOMER_FIELDS_SQL = """
 SELECT customer_id, coalesce(first_name, 'unknown') AS first_name, coalesce(last_name, 'unknown') AS last_name,

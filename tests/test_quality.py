@@ -17,7 +17,6 @@ CASES = [
     ("foreign_key_audit", lambda s: Q.foreign_key_audit(s), Q.FOREIGN_KEY_AUDIT_SQL),
     ("missing_value_profile", lambda s: Q.missing_value_profile(s.store_customer), Q.MISSING_VALUE_PROFILE_SQL),
     ("duplicate_emails", lambda s: Q.duplicate_keys(s.store_customer), Q.DUPLICATE_EMAILS_SQL),
-    ("add_album_release_year", lambda s: Q.add_column(s.album), Q.ADD_ALBUM_RELEASE_YEAR_SQL),
     ("fill_missing", lambda s: Q.fill_missing(s.store_customer, FILL), Q.FILL_MISSING_CUSTOMER_FIELDS_SQL),
     (
         "deduplicate_customers",
@@ -75,12 +74,33 @@ def test_cleaned_customers_keep_one_row_per_mailbox(spark, odd_dir):
     assert all(r.kept_customer_id in kept and r.kept_customer_id < r.customer_id for r in dropped.collect())
 
 
+def test_add_column_keeps_rows_and_adds_nulls(spark, odd_dir):
+    album = load_store(spark, odd_dir).album
+    grown = Q.add_column(album)
+    assert grown.columns == album.columns + ["ReleaseYear"]
+    assert dict(grown.dtypes)["ReleaseYear"] == "int"
+    assert sorted(rows_of(grown.drop("ReleaseYear")), key=repr) == sorted(rows_of(album), key=repr)
+    assert grown.where("ReleaseYear IS NOT NULL").count() == 0
+
+
 def test_add_column_rejects_existing_name_in_any_case(spark, small_dir):
     album = Q.add_column(load_store(spark, small_dir).album)
     with pytest.raises(ValueError):
         Q.add_column(album, "releaseyear")
 
 
+def test_add_table_column_alters_a_catalog_table(spark, small_dir, tmp_path):
+    name = f"album_{tmp_path.name.replace('-', '_')}"
+    load_store(spark, small_dir).album.write.option("path", str(tmp_path / "album")).saveAsTable(name)
+    grown = Q.add_table_column(spark, name)
+    assert spark.table(name).columns == grown.columns
+    assert grown.where("ReleaseYear IS NOT NULL").count() == 0
+    assert grown.count() == load_store(spark, small_dir).album.count()
+    with pytest.raises(ValueError):
+        Q.add_table_column(spark, name, "RELEASEYEAR")
+    assert spark.table(name).columns == grown.columns
+
+
 def test_orphan_rows_match_audit_counts(spark, odd_dir):
     store = load_store(spark, odd_dir)
     audit = {(r.child_table, r.child_column): r.orphan_rows for r in Q.foreign_key_audit(store).collect()}
