@@ -42,10 +42,9 @@ def approx_monthly_active_customers(store: Store, rsd: float = DISTINCT_RSD) ->
 def approx_top_tracks(store: Store, min_share: float = 0.01) -> DataFrame:
     """Tracks holding at least ``min_share`` of all distinct invoice lines, with their share."""
     per = lines(store).groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
-    total = per.agg(F.sum("n").alias("total"))
+    total = per.agg(F.sum("n")).scalar()
     return (
-        per.crossJoin(F.broadcast(total))
-        .select("track_id", (F.col("n").cast("double") / F.col("total").cast("double")).alias("line_share"))
+        per.select("track_id", (F.col("n").cast("double") / total.cast("double")).alias("line_share"))
         .where(F.col("line_share") >= min_share)
     )
 

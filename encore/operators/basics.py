@@ -74,10 +74,11 @@ def customer_lines(store: Store) -> DataFrame:
 def tracks_with_genre(store: Store) -> DataFrame:
     """Tracks whose genre row exists: ``track_id, genre_id, genre_name``.
 
-    ``genre`` has a fixed size, so it is broadcast to the track scan.
+    Spark broadcasts ``genre`` when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise.
     """
     genre = store.genre.select("genre_id", F.col("name").alias("genre_name"))
-    return store.track.select("track_id", "genre_id").join(F.broadcast(genre), "genre_id")
+    return store.track.select("track_id", "genre_id").join(genre, "genre_id")
 
 
 def tracks_with_artist(store: Store) -> DataFrame:
