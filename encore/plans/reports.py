@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, approx, customers, hierarchy, products, quality, retention, revenue
+from encore.operators import affinity, approx, catalogue, customers, hierarchy, products, quality, retention, revenue
 from encore.session import shared_dir
 from encore.sources.store import load_store, table_row_counts
 
@@ -243,3 +243,15 @@ def approx_top_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_invoice_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_invoice_total_quantiles(load_store(spark, root))
+
+
+def playlist_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.playlist_coverage(load_store(spark, root))
+
+
+def media_type_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.media_type_revenue(load_store(spark, root))
+
+
+def track_price_realization(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.track_price_realization(load_store(spark, root))
