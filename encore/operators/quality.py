@@ -34,43 +34,75 @@ def _key_check(store: Store, child: str, column: str, parent: str, parent_column
     return keyed.join(parents, "key", "left")
 
 
-def foreign_key_audit(store: Store, keys: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
-    """One row per relationship: child rows, NULL keys and orphan rows (NULL is never an orphan).
+RELATIONSHIP = ("child_table", "child_column", "parent_table", "parent_column")
 
-    Repeated parent rows change nothing, because parent keys are made distinct.
+
+def key_checks(store: Store, keys: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
+    """Every relationship's distinct child keys: ``key``, child rows ``n`` and ``found``.
+
+    This is the one pass over the child tables that the audit counts and the
+    orphan listing share; a job that needs both writes it once and reads it
+    twice.  Keys are ``bigint`` in every relationship, so one table holds all.
     """
-    parts = []
-    for child, column, parent, parent_column in keys:
-        checked = _key_check(store, child, column, parent, parent_column)
-        parts.append(
-            checked.agg(
-                F.sum("n").alias("child_rows"),
-                F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("null_keys"),
-                F.sum(F.when(F.col("key").isNotNull() & F.col("found").isNull(), F.col("n"))).alias("orphan_rows"),
-            ).select(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                F.lit(parent_column).alias("parent_column"),
-                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("child_rows", "null_keys", "orphan_rows")],
-            )
+    parts = [
+        _key_check(store, child, column, parent, parent_column).select(
+            F.lit(child).alias("child_table"),
+            F.lit(column).alias("child_column"),
+            F.lit(parent).alias("parent_table"),
+            F.lit(parent_column).alias("parent_column"),
+            F.col("key").cast("bigint").alias("key"),
+            "n",
+            F.col("found").isNotNull().alias("found"),
         )
+        for child, column, parent, parent_column in keys
+    ]
     return _union(parts)
 
 
-def orphan_rows(store: Store, keys: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
+def foreign_key_audit(
+    store: Store,
+    keys: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS,
+    checks: DataFrame | None = None,
+) -> DataFrame:
+    """One row per relationship: child rows, NULL keys and orphan rows (NULL is never an orphan).
+
+    Repeated parent rows change nothing, because parent keys are made distinct.
+    ``checks`` is a stored :func:`key_checks` result to count from; a
+    relationship with no child rows reports zeros.
+    """
+    checks = key_checks(store, keys) if checks is None else checks
+    counted = checks.groupBy(*RELATIONSHIP).agg(
+        F.sum("n").alias("child_rows"),
+        F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("null_keys"),
+        F.sum(F.when(F.col("key").isNotNull() & ~F.col("found"), F.col("n"))).alias("orphan_rows"),
+    )
+    listed = store.spark.createDataFrame(list(keys), ", ".join(f"{c} string" for c in RELATIONSHIP))
+    return listed.join(counted, list(RELATIONSHIP), "left").select(
+        *RELATIONSHIP,
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("child_rows", "null_keys", "orphan_rows")],
+    )
+
+
+def orphan_rows(
+    store: Store,
+    keys: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS,
+    checks: DataFrame | None = None,
+) -> DataFrame:
     """Every child row whose non-NULL key matches no parent, tagged with its relationship.
 
     Rows keep their content as a JSON object in ``row``, so one table holds the
-    orphans of relationships whose child tables differ in schema.
+    orphans of relationships whose child tables differ in schema.  The
+    dangling keys come from ``checks`` (a stored :func:`key_checks` result)
+    when given.
     """
+    checks = key_checks(store, keys) if checks is None else checks
+    dangling_keys = checks.where(F.col("key").isNotNull() & ~F.col("found"))
     parts = []
     for child, column, parent, parent_column in keys:
-        dangling = (
-            _key_check(store, child, column, parent, parent_column)
-            .where(F.col("key").isNotNull() & F.col("found").isNull())
-            .select(F.col("key").alias(column))
-        )
+        dangling = dangling_keys.where(
+            (F.col("child_table") == child) & (F.col("child_column") == column)
+            & (F.col("parent_table") == parent) & (F.col("parent_column") == parent_column)
+        ).select(F.col("key").alias(column))
         rows = store.table(child).join(dangling, column, "left_semi")
         parts.append(
             rows.select(
@@ -223,8 +255,11 @@ def customer_quality_failures(store: Store) -> DataFrame:
     return _union([*missing, dup])
 
 
-def store_quality_audit(store: Store) -> DataFrame:
-    """One report of 16 checks: four missing customer fields, shared emails, eleven orphan keys."""
+def store_quality_audit(store: Store, checks: DataFrame | None = None) -> DataFrame:
+    """One report of 16 checks: four missing customer fields, shared emails, eleven orphan keys.
+
+    ``checks`` is a stored :func:`key_checks` result for the orphan counts.
+    """
     cust = store.store_customer
     missing = missing_value_profile(cust, {c: c for c in CUSTOMER_MISSING})
     missing_rows = missing.select(
@@ -243,7 +278,7 @@ def store_quality_audit(store: Store) -> DataFrame:
             "failing_rows",
         )
     )
-    orphans = foreign_key_audit(store).select(
+    orphans = foreign_key_audit(store, checks=checks).select(
         F.lit("orphan").alias("check"),
         F.col("child_table").alias("table_name"),
         F.col("child_column").alias("column_name"),
@@ -252,11 +287,11 @@ def store_quality_audit(store: Store) -> DataFrame:
     return _union([missing_rows, dup, orphans]).withColumn("failing_rows", F.col("failing_rows").cast("bigint"))
 
 
-def clean_invoices(store: Store) -> tuple[DataFrame, DataFrame]:
-    """Accepted invoice headers (one row per id) and rejected ones with a reason.
+def tag_invoices(store: Store) -> DataFrame:
+    """Each invoice header once, with the first failing ``reason`` (NULL when accepted).
 
-    A header is rejected when its customer is missing or unknown, or its date
-    or total is missing; the first failing reason is reported.
+    A header fails when its customer is missing or unknown, or its date or
+    total is missing.
     """
     inv = store.invoice.dropDuplicates(["invoice_id"])
     known = store.store_customer.select("customer_id").distinct().withColumn("known", F.lit(True))
@@ -267,17 +302,13 @@ def clean_invoices(store: Store) -> tuple[DataFrame, DataFrame]:
         .when(F.col("invoice_date").isNull(), F.lit("missing invoice_date"))
         .when(F.col("total").isNull(), F.lit("missing total"))
     )
-    tagged = checked.withColumn("reason", reason)
-    cols = store.invoice.columns
-    return tagged.where(F.col("reason").isNull()).select(cols), tagged.where(F.col("reason").isNotNull()).select(
-        *cols, "reason"
-    )
+    return checked.select(*store.invoice.columns, reason.alias("reason"))
 
 
-def clean_invoice_lines(store: Store) -> tuple[DataFrame, DataFrame]:
-    """Accepted invoice lines (one row per id) and rejected ones with a reason.
+def tag_invoice_lines(store: Store) -> DataFrame:
+    """Each invoice line once, with the first failing ``reason`` (NULL when accepted).
 
-    A line is rejected when its invoice or track is unknown or its price is
+    A line fails when its invoice or track is unknown or its price is
     missing; quantity 0 is accepted.
     """
     lines = store.invoice_line.dropDuplicates(["invoice_line_id"])
@@ -289,11 +320,23 @@ def clean_invoice_lines(store: Store) -> tuple[DataFrame, DataFrame]:
         .when(F.col("has_track").isNull(), F.lit("unknown track_id"))
         .when(F.col("unit_price").isNull(), F.lit("missing unit_price"))
     )
-    tagged = checked.withColumn("reason", reason)
-    cols = store.invoice_line.columns
-    return tagged.where(F.col("reason").isNull()).select(cols), tagged.where(F.col("reason").isNotNull()).select(
-        *cols, "reason"
-    )
+    return checked.select(*store.invoice_line.columns, reason.alias("reason"))
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows (without ``reason``) and rejected rows (with it) of a tagged table."""
+    cols = [c for c in tagged.columns if c != "reason"]
+    return tagged.where(F.col("reason").isNull()).select(cols), tagged.where(F.col("reason").isNotNull())
+
+
+def clean_invoices(store: Store) -> tuple[DataFrame, DataFrame]:
+    """Accepted invoice headers (one row per id) and rejected ones with a reason."""
+    return split_tagged(tag_invoices(store))
+
+
+def clean_invoice_lines(store: Store) -> tuple[DataFrame, DataFrame]:
+    """Accepted invoice lines (one row per id) and rejected ones with a reason."""
+    return split_tagged(tag_invoice_lines(store))
 
 
 # Reference SQL (DuckDB).

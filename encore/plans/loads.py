@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from encore.operators import models, quality
 from encore.plans.reports import PLACEHOLDER
@@ -33,17 +35,19 @@ def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """The relationship audit; the orphan child rows go to an ``orphans`` side table."""
     out = run_dir(spark, "foreign_key_audit")
     store = load_store(spark, root)
-    quality.orphan_rows(store).write.mode("errorifexists").parquet(f"{out}/orphans")
-    return _write(quality.foreign_key_audit(store), f"{out}/audit")
+    checks = _write(quality.key_checks(store), f"{out}/key_checks")
+    quality.orphan_rows(store, checks=checks).write.mode("errorifexists").parquet(f"{out}/orphans")
+    return _write(quality.foreign_key_audit(store, checks=checks), f"{out}/audit")
 
 
 def store_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """The 16-check report, with failing customer rows and orphan rows as side tables."""
     out = run_dir(spark, "store_quality_audit")
     store = load_store(spark, root)
+    checks = _write(quality.key_checks(store), f"{out}/key_checks")
     quality.customer_quality_failures(store).write.mode("errorifexists").parquet(f"{out}/failing_customers")
-    quality.orphan_rows(store).write.mode("errorifexists").parquet(f"{out}/orphans")
-    return _write(quality.store_quality_audit(store), f"{out}/report")
+    quality.orphan_rows(store, checks=checks).write.mode("errorifexists").parquet(f"{out}/orphans")
+    return _write(quality.store_quality_audit(store, checks=checks), f"{out}/report")
 
 
 def clean_customer_table(spark: SparkSession, root: str) -> DataFrame:
@@ -54,20 +58,29 @@ def clean_customer_table(spark: SparkSession, root: str) -> DataFrame:
     return _write(clean, f"{out}/customer")
 
 
+def _write_tagged(tagged: DataFrame, path: str) -> DataFrame:
+    """Write a tagged table in one pass, split into ``outcome=accepted`` and ``outcome=quarantine``.
+
+    Both outcomes come from the same single computation of the checks; the
+    accepted rows, without ``reason``, are read back from their partition.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    tagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    stored = StructType([*tagged.schema.fields, StructField("outcome", StringType(), True)])
+    accepted = tagged.sparkSession.read.schema(stored).parquet(path).where(F.col("outcome") == "accepted")
+    return accepted.select([c for c in tagged.columns if c != "reason"])
+
+
 def invoice_clean_load(spark: SparkSession, root: str) -> DataFrame:
-    """Clean invoice headers; rejected headers go to a quarantine table with a reason."""
+    """Clean invoice headers; rejected headers land beside them with a reason."""
     out = run_dir(spark, "invoice_clean_load")
-    clean, rejected = quality.clean_invoices(load_store(spark, root))
-    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return _write(clean, f"{out}/invoice")
+    return _write_tagged(quality.tag_invoices(load_store(spark, root)), f"{out}/invoice")
 
 
 def invoice_line_clean_load(spark: SparkSession, root: str) -> DataFrame:
-    """Clean invoice lines; rejected lines go to a quarantine table with a reason."""
+    """Clean invoice lines; rejected lines land beside them with a reason."""
     out = run_dir(spark, "invoice_line_clean_load")
-    clean, rejected = quality.clean_invoice_lines(load_store(spark, root))
-    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return _write(clean, f"{out}/invoice_line")
+    return _write_tagged(quality.tag_invoice_lines(load_store(spark, root)), f"{out}/invoice_line")
 
 
 def invoice_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -121,3 +121,28 @@ def test_clean_loads_partition_all_ids(spark, odd_dir):
         assert not a & b
         assert a | b == {r[0] for r in table.select(key).distinct().collect()}
         assert rejected.where("reason IS NULL").count() == 0
+
+
+def test_audit_from_stored_checks_equals_direct_audit(spark, odd_dir, tmp_path):
+    store = load_store(spark, odd_dir)
+    path = str(tmp_path / "key_checks")
+    Q.key_checks(store).write.parquet(path)
+    stored = spark.read.parquet(path)
+    direct = sorted(tuple(r) for r in Q.foreign_key_audit(store).collect())
+    assert sorted(tuple(r) for r in Q.foreign_key_audit(store, checks=stored).collect()) == direct
+    assert len(direct) == 11
+    orphans = Q.orphan_rows(store).select("child_table", "child_column", "key", "row")
+    again = Q.orphan_rows(store, checks=stored).select("child_table", "child_column", "key", "row")
+    assert orphans.exceptAll(again).count() == 0 and again.exceptAll(orphans).count() == 0
+
+
+def test_clean_line_load_writes_both_outcomes_in_one_table(spark, odd_dir):
+    from encore.plans import loads
+
+    clean = loads.invoice_line_clean_load(spark, odd_dir)
+    _, rejected = Q.clean_invoice_lines(load_store(spark, odd_dir))
+    folder = clean.inputFiles()[0].rsplit("/outcome=", 1)[0]
+    quarantine = spark.read.parquet(folder).where("outcome = 'quarantine'")
+    assert quarantine.count() == rejected.count() > 0
+    assert quarantine.where("reason IS NULL").count() == 0
+    assert clean.columns == load_store(spark, odd_dir).invoice_line.columns
