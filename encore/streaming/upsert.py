@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -40,7 +41,9 @@ class UpsertTable:
         stored = StructType([*self.schema.fields, StructField(BATCH, LongType(), True)])
         try:
             log = spark.read.schema(stored).parquet(self.path)
-        except Exception:  # nothing written yet
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], self.schema)
         cols = [f.name for f in self.schema.fields]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("row"))
