@@ -69,3 +69,23 @@ def test_matches_sql_on_scale_data(spark, sf_dir, duck_sf, name, build, sql, ord
 @pytest.mark.parametrize("name,build,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, build, sql, ordered):
     assert_matches_sql(build(load_store(spark, odd_dir)), duck_odd, sql, ordered)
+
+
+@pytest.mark.parametrize("count", ["lines", "baskets"])
+def test_pair_counts_split_invoices_match_brute_force(spark, count):
+    """Chunked pairing of a wide invoice counts each pair exactly once."""
+    from itertools import combinations
+
+    rows = [(1, f"L{i:02d}", 1 + i % 3) for i in range(11)]  # one wide invoice
+    rows += [(2, "L01", 2), (2, "L05", 1), (3, "L05", 1), (4, "L07", 4)]  # narrow ones
+    labelled = spark.createDataFrame(rows, "invoice_id int, label string, n long")
+    got = {
+        (r.label_1, r.label_2): r.times_bought_together
+        for r in A.pair_counts(labelled, count, chunk=3).collect()
+    }
+    want: dict[tuple[str, str], int] = {}
+    for inv in {r[0] for r in rows}:
+        items = sorted((label, n) for i, label, n in rows if i == inv)
+        for (a, na), (b, nb) in combinations(items, 2):
+            want[(a, b)] = want.get((a, b), 0) + (na * nb if count == "lines" else 1)
+    assert got == want
