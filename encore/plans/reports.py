@@ -194,6 +194,10 @@ def campaign_impact(spark: SparkSession, root: str) -> DataFrame:
     return retention.campaign_impact(load_store(spark, root), CAMPAIGN_START, CAMPAIGN_END)
 
 
+def customer_next_purchase_gap(spark: SparkSession, root: str) -> DataFrame:
+    return retention.purchase_gap_distribution(load_store(spark, root))
+
+
 def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.missing_value_profile(load_store(spark, root).store_customer)
 

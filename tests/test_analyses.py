@@ -53,6 +53,7 @@ CASES = [
     ("regional_churn", lambda s: R.regional_churn(s), R.REGIONAL_CHURN_SQL, False),
     ("risk_segments", lambda s: R.risk_segments(s, as_of=AS_OF), R.RISK_SEGMENTS_SQL, False),
     ("campaign_impact", lambda s: R.campaign_impact(s), R.CAMPAIGN_IMPACT_SQL, False),
+    ("purchase_gap_distribution", lambda s: R.purchase_gap_distribution(s), R.PURCHASE_GAP_DISTRIBUTION_SQL, False),
     ("genre_affinity", lambda s: A.affinity(s, "genre"), A.GENRE_AFFINITY_SQL, True),
     ("genre_affinity_baskets", lambda s: A.affinity(s, "genre", count="baskets"), A.GENRE_AFFINITY_BASKETS_SQL, True),
     ("artist_affinity", lambda s: A.affinity(s, "artist"), A.ARTIST_AFFINITY_SQL, True),
@@ -89,3 +90,37 @@ def test_pair_counts_split_invoices_match_brute_force(spark, count):
         for (a, na), (b, nb) in combinations(items, 2):
             want[(a, b)] = want.get((a, b), 0) + (na * nb if count == "lines" else 1)
     assert got == want
+
+
+def test_purchase_gaps_match_brute_force(spark):
+    """Same-day invoices, copies, undated rows and unknown customers, against pairwise gaps."""
+    from datetime import datetime
+
+    from encore.sources.store import Store
+
+    rows = [  # made-up invoices: (invoice_id, customer_id, invoice_date)
+        (1, 10, datetime(2024, 1, 1, 9)),
+        (2, 10, datetime(2024, 1, 1, 17)),  # same day: a gap of 0
+        (2, 10, datetime(2024, 1, 1, 17)),  # a copy of invoice 2
+        (3, 10, datetime(2024, 1, 31, 8)),
+        (4, 10, None),  # undated: no gap
+        (5, 20, datetime(2024, 2, 29, 23)),
+        (6, 20, datetime(2024, 3, 1, 0)),  # next calendar day, one hour later
+        (7, 30, datetime(2024, 5, 5, 5)),  # a single purchase: no gap
+        (8, 99, datetime(2024, 1, 1, 0)),  # customer not stored
+        (9, 99, datetime(2024, 1, 11, 0)),
+        (10, None, datetime(2024, 1, 2, 0)),  # no customer
+    ]
+    invoice = spark.createDataFrame(rows, "invoice_id long, customer_id long, invoice_date timestamp_ntz")
+    customer = spark.createDataFrame([(10, "A"), (20, "A"), (30, "B")], "customer_id long, country string")
+    store = Store(spark, frames={"invoice": invoice, "store_customer": customer})
+    got = {(r.country, r.gap_days): r.num_gaps for r in R.purchase_gap_distribution(store).collect()}
+
+    country = {10: "A", 20: "A", 30: "B"}
+    dated = sorted({r for r in rows if r[1] is not None and r[2] is not None}, key=lambda r: (r[1], r[2]))
+    want: dict[tuple, int] = {}
+    for a, b in zip(dated, dated[1:]):
+        if a[1] == b[1]:
+            key = (country.get(b[1]), (b[2].date() - a[2].date()).days)
+            want[key] = want.get(key, 0) + 1
+    assert got == want
