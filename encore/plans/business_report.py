@@ -54,6 +54,7 @@ ANALYSES = (
     ("retention", "tenure_cohort_behavior", R.tenure_cohort_behavior),
     ("retention", "risk_segments", R.risk_segments),
     ("retention", "campaign_impact", R.campaign_impact),
+    ("retention", "customer_next_purchase_gap", R.customer_next_purchase_gap),
 )
 
 
