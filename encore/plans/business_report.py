@@ -48,6 +48,7 @@ ANALYSES = (
     ("trends", "monthly_revenue", R.monthly_revenue),
     ("trends", "monthly_active_customers", R.monthly_active_customers),
     ("trends", "acquisition_cohort_retention", R.acquisition_cohort_retention),
+    ("baskets", "basket_size_distribution", R.basket_size_distribution),
     ("retention", "churn_rate", R.churn_rate),
     ("retention", "churn_rate_lapsed", R.churn_rate_lapsed),
     ("retention", "inactive_customers", R.inactive_customers),

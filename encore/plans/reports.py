@@ -154,6 +154,10 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return revenue.monthly_revenue(load_store(spark, root))
 
 
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.basket_size_distribution(load_store(spark, root))
+
+
 def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return revenue.monthly_active_customers(load_store(spark, root))
 

@@ -41,6 +41,7 @@ CASES = [
         False,
     ),
     ("revenue_reconciliation", lambda s: V.revenue_reconciliation(s), V.REVENUE_RECONCILIATION_SQL, False),
+    ("basket_size_distribution", lambda s: V.basket_size_distribution(s), V.BASKET_SIZE_DISTRIBUTION_SQL, False),
     ("churn_rate", lambda s: R.churn_rate(s), R.CHURN_RATE_SQL, False),
     ("churn_rate_lapsed", lambda s: R.churn_rate(s, method="lapsed"), R.CHURN_RATE_LAPSED_SQL, False),
     ("inactive_customers", lambda s: R.inactive_customers(s, as_of=AS_OF), R.INACTIVE_CUSTOMERS_SQL, False),
