@@ -20,13 +20,18 @@ def encode(values: np.ndarray) -> bytes:
     n = len(values)
     if not n:
         return b""
+    most = int(values.max())
     selector = np.full(n, 14, dtype=np.uint8)
-    fits = np.flatnonzero(values <= _PAYLOAD)
     selector[values > _PAYLOAD] = ESCAPE
+    fits = np.flatnonzero(values <= _PAYLOAD) if most >> 60 else np.arange(n)
     for code in range(13, 0, -1):  # more and more values in a word, where fewer fitted
         count = COUNTS[code - 1]
+        if not most >> (60 // count):  # all values are that short
+            fits = fits[: max(0, n - count + 1)]
+            selector[fits] = code
+            continue
         wide = np.zeros(n + 1, dtype=np.int32)
-        np.cumsum(values >= np.uint64(1 << (60 // count)), out=wide[1:])
+        np.cumsum(values >> np.uint64(60 // count) != 0, out=wide[1:])
         fits = fits[fits + count <= n]
         fits = fits[wide[fits + count] == wide[fits]]
         if not len(fits):

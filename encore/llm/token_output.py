@@ -9,8 +9,12 @@ skip to any document. Shards hold ascending ranges of document ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, repeat
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,14 @@ from encore.llm import simple8b
 #: A block is closed once it holds this many ids; it always holds whole documents.
 BLOCK_IDS = 1 << 16
 #: Distinct words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
+
+#: A full stop or comma between an ASCII letter and a space.
+_MARK = re.compile(r"[.,](?<=[a-zA-Z].)(?=[ \n])")
+
+#: Byte-level vocabularies write each byte as a printable character: itself, or else the next one from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
 
 BLOCK_SCHEMA = "shard int, block int, shard_start long, n_ids long, doc_ids array<bigint>, doc_sizes array<bigint>, payload binary"
 DOC_SCHEMA = "shard int, shard_start long, doc_id long, n_tokens long, ids_crc32 long"
@@ -32,8 +43,9 @@ DOC_SCHEMA = "shard int, shard_start long, doc_id long, n_tokens long, ids_crc32
 class WordEncoder:
     """Token ids of texts, with the ids of each word looked up once.
 
-    Only for tokenizers that never join characters across a space, as those
-    that drop white space.
+    Only for byte-level tokenizers that ignore case, drop white space, read a word and the
+    full stop or comma after it apart. Texts can then be cut at spaces, and words
+    that differ in case or such a mark share an entry.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -41,6 +53,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -49,23 +63,37 @@ class WordEncoder:
         self.begin = np.zeros(1, dtype=np.int64)
         self.size = np.zeros(1, dtype=np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+    def _words(self, text: str) -> list[str]:
+        folded = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")  # ASCII letters only
+        if not any(sign in folded for sign in self.special):  # special tokens are told apart by case
+            text = folded
+        return _MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+
+    def _learn(self, words: set[str]) -> None:
+        # A lower-case word of letters needs no normalising or splitting, so the model can read its bytes directly.
+        plain = [w for w in words if w.isalpha() and w.lower() == w and is_normalized("NFC", w)]
+        other = list(words.difference(plain))
+        read, spell = self.model.tokenize, _BYTE_SIGNS
+        found = [[t.id for t in read(w if w.isascii() else w.encode().decode("latin-1").translate(spell))] for w in plain]
+        found += [own.ids for own in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        self.at.update(zip(words, range(len(self.size), len(self.size) + len(words))))
+        self.at.update(zip(plain + other, range(len(self.size), len(self.size) + len(found))))
         self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(size.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(size.sum()))])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if len(self.at) > REMEMBERED_WORDS:
             self._clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.at)
-        if new:
-            self._learn(list(new))
-        words = np.fromiter((i for s in split for i in map(self.at.__getitem__, s)), dtype=np.int64, count=sum(map(len, split)))
+        split = [self._words(t) for t in texts]
+        said = list(chain.from_iterable(split))
+        words = np.fromiter(map(self.at.get, said, repeat(-1)), dtype=np.int64, count=len(said))
+        unknown = np.flatnonzero(words < 0).tolist()
+        if unknown:
+            new = [said[i] for i in unknown]
+            self._learn(set(new))
+            words[unknown] = list(map(self.at.__getitem__, new))
         size = self.size[words]
         until = np.cumsum(size)
         ids = self.ids[np.repeat(self.begin[words] - until + size, size) + np.arange(until[-1] if len(until) else 0)]
@@ -74,13 +102,19 @@ class WordEncoder:
         return ids, np.diff(total, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that its memory of words stays warm."""
+    return WordEncoder(tokenizer_file)
+
+
 def _with_end(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> np.ndarray:
     return np.insert(ids, np.cumsum(sizes), end_id)
 
 
 def _block_writer(tokenizer_file: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, shard = _encoder(tokenizer_file), TaskContext.get().partitionId()
         block = start = 0
         doc_ids: list[int | None] = []
         sizes: list[int] = []
