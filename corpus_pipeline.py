@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm import queries as Q
 from encore.llm.decontamination import drop_contaminated
+from encore.llm.jaccard_join import drop_near_duplicates
 from encore.llm.mixing import take_mix
 from encore.llm.quality import drop_low_quality
 from encore.llm.staging import staged
@@ -23,6 +24,11 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_low_quality(docs, Q.quality_model(spark, sf_dir, docs))
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return drop_near_duplicates(docs)
+
+
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a telling share of benchmark text."""
     return drop_contaminated(docs, Q.table(spark, sf_dir, "benchmark"))
@@ -42,6 +48,7 @@ def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 STAGES = [
     ("quality classifier", quality),
+    ("n-gram Jaccard join", near_duplicates),
     ("benchmark decontamination", decontamination),
     ("source mixing", mixing),
     ("token output", token_output),

@@ -15,10 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Upper-case ASCII letters become lower case; other ASCII but digits and letters becomes a space.
-_FOLD = bytes(
-    c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
-)
+from encore.llm.shingles import FOLD
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 REPORT_SCHEMA = (
@@ -28,7 +26,7 @@ REPORT_SCHEMA = (
 
 def words_of(text: str) -> list[bytes]:
     """Lower-cased runs of ASCII letters, digits and non-ASCII characters, as UTF-8."""
-    return text.encode("utf-8", "surrogatepass").translate(_FOLD).split()
+    return text.encode("utf-8", "surrogatepass").translate(FOLD).split()
 
 
 class ItemAutomaton:

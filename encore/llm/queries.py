@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.decontamination import contamination
 from encore.llm.exact_topk import nearest
+from encore.llm.jaccard_join import near_duplicates
 from encore.llm.mixing import mix_sources
 from encore.llm.quality import QualityModel, score_quality, train
 from encore.llm.secret_scan import KINDS, find_secrets
@@ -53,6 +54,11 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_links(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near duplicates of every document, and how many links it has."""
+    return near_duplicates(table(spark, root, "documents"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources takes of every document."""
     return mix_sources(table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
