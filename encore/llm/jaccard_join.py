@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from encore.llm.staging import staged
 TOKENS = 128
 #: A node with more sets than this is split further.
 NODE_LIMIT = 128
-#: Splits of a node before what is left counts as one dense group of near copies.
-DEPTH = 4
+#: Every so many turns, large nodes are compared in parts instead of split.
+SPLITS = 4
 _MAX = float(1 << 64)
 
 
@@ -160,41 +161,42 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
 
 
 def _candidate_links(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
-    """Links (a, b) between sets whose tokens agree about as often as ``similarity`` asks."""
+    """Links (a, b) between sets whose tokens agree about as often as ``similarity`` asks.
+
+    Large nodes are split again and again, which parts sets that differ. Near
+    copies stay together, so every few turns the large nodes left are compared
+    in parts, and only the central set of each group found goes on.
+    """
     least = similarity - 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
     tokens = sets.select("id", "tokens")
-    level = staged(tokens.mapInArrow(_children(similarity, runs), "path long, id long"), "paths")
-    nodes = None
-    for depth in range(1, DEPTH + 1):
-        sizes = level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        mine = level.join(sizes, "path")
-        if depth == DEPTH:
-            nodes = nodes.unionByName(mine)
-            break
-        small = mine.where(F.col("n") <= NODE_LIMIT)
-        nodes = small if nodes is None else nodes.unionByName(small)
-        large = mine.where(F.col("n") > NODE_LIMIT).select("path", "id")
-        level = staged(
-            large.join(tokens, "id").select("id", "tokens", "path").mapInArrow(_children(similarity), "path long, id long"), "paths"
-        )
-    links = None
-    while True:
-        # A dense group is compared in parts; the centres of its parts meet in the next turn.
+
+    def compared(nodes: DataFrame) -> DataFrame:
         parts = F.ceil(F.col("n") / NODE_LIMIT)
         rows = nodes.select(
             "path", F.pmod(F.xxhash64("id", "path"), parts).alias("part"), "id", (F.col("n") > NODE_LIMIT).alias("dense")
         ).join(tokens, "id").select("path", "part", "id", "dense", "tokens")
-        found = staged(
-            rows.repartition("path", "part").sortWithinPartitions("path", "part", "id").mapInArrow(_compare(least), "path long, a long, b long"),
-            "candidate-links",
-        )
-        new = found.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = new if links is None else links.unionByName(new)
-        centres = found.where("b IS NULL").select("path", F.col("a").alias("id"))
-        sizes = centres.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        nodes = centres.join(sizes, "path")
-        if nodes.isEmpty():
-            return links.distinct()
+        rows = rows.repartition("path", "part").sortWithinPartitions("path", "part", "id")
+        return staged(rows.mapInArrow(_compare(least), "path long, a long, b long"), "compared")
+
+    level = staged(tokens.mapInArrow(_children(similarity, runs), "path long, id long"), "paths")
+    small, found, turn = [], [], 0
+    while True:
+        sizes = level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
+        nodes = staged(level.join(sizes, "path"), "nodes")
+        small.append(nodes.where(F.col("n") <= NODE_LIMIT))
+        large = nodes.where(F.col("n") > NODE_LIMIT)
+        if large.isEmpty():
+            break
+        turn += 1
+        if turn % SPLITS:
+            paths = large.join(tokens, "id").select("id", "tokens", "path")
+            level = staged(paths.mapInArrow(_children(similarity), "path long, id long"), "paths")
+        else:
+            found.append(compared(large))
+            level = found[-1].where("b IS NULL").select("path", F.col("a").alias("id"))
+    found.append(compared(reduce(DataFrame.unionByName, small)))
+    links = reduce(DataFrame.unionByName, found).where("b IS NOT NULL")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _sets_of(width: int):
