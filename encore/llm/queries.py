@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.decontamination import contamination
 from encore.llm.exact_topk import nearest
+from encore.llm.html_extraction import extract_text
 from encore.llm.jaccard_join import near_duplicates
 from encore.llm.mixing import mix_sources
 from encore.llm.quality import QualityModel, score_quality, train
@@ -54,6 +55,11 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return extract_text(table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def document_links(spark: SparkSession, root: str) -> DataFrame:
     """Group of near duplicates of every document, and how many links it has."""
     return near_duplicates(table(spark, root, "documents"))
