@@ -20,6 +20,7 @@ from encore.llm.jaccard_join import near_duplicates
 from encore.llm.mixing import mix_sources
 from encore.llm.quality import QualityModel, score_quality, train
 from encore.llm.secret_scan import KINDS, find_secrets
+from encore.llm.suffix_dedup import remove_repeats
 from encore.llm.token_output import read_token_index, write_token_ids
 from encore.session import run_dir
 
@@ -65,6 +66,11 @@ def document_links(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(table(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that repeat an earlier passage, and a digest of the rest."""
+    return remove_repeats(table(spark, root, "documents")).drop("kept")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources takes of every document."""
     return mix_sources(table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
