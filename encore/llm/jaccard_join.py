@@ -55,7 +55,7 @@ def _drawn(path: np.uint64, similarity: float) -> np.ndarray:
 
 
 def _children(similarity: float, runs: int | None = None):
-    """Rows (path, id) of the next level: from the roots of all ``runs``, or from the ``path`` of each row."""
+    """Rows of the next level: (path, id) from the roots of all ``runs``, or (path, id, tokens) from each row's ``path``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn: dict[int, np.ndarray] = {}
@@ -64,7 +64,7 @@ def _children(similarity: float, runs: int | None = None):
             ids = batch.column(0).to_numpy()
             tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, TOKENS)
             paths = [roots] * len(ids) if runs else [[p] for p in batch.column(2).to_numpy().view(np.uint64).tolist()]
-            out_path, out_id = [], []
+            out_path, out_id, out_tokens = [], [], []
             for of in dict.fromkeys(p for own in paths for p in own):
                 if of not in drawn:
                     drawn[of] = _drawn(np.uint64(of), similarity)
@@ -72,10 +72,11 @@ def _children(similarity: float, runs: int | None = None):
                 for at in drawn[of]:
                     out_path.append(mixed((tokens[rows, at].astype(np.uint64) << np.uint64(8) | np.uint64(at)) ^ np.uint64(of)))
                     out_id.append(ids[rows])
+                    out_tokens += [] if runs else [row.tobytes() for row in tokens[rows]]
             if out_id:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out_path).view(np.int64)), pa.array(np.concatenate(out_id))], names=["path", "id"]
-                )
+                columns = [pa.array(np.concatenate(out_path).view(np.int64)), pa.array(np.concatenate(out_id))]
+                columns += [] if runs else [pa.array(out_tokens, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["path", "id", "tokens"][: len(columns)])
 
     return split
 
@@ -113,21 +114,22 @@ def _compare(least: float):
     """Compare the sets of each node (rows come sorted by path).
 
     Returns links (a, b), and for parts of a dense group the most central set of
-    each group found in them, as (path, a).
+    each group found in them, as (path, a, tokens).
     """
 
     def node(path: int, dense: bool, ids: np.ndarray, tokens: np.ndarray, out: list) -> None:
         if len(ids) == 2 and not dense:
             if (tokens[0] == tokens[1]).mean() >= least:
-                out.append((None, int(ids[0]), int(ids[1])))
+                out.append((None, int(ids[0]), int(ids[1]), None))
             return
         same = np.stack([(tokens == row).mean(axis=1) for row in tokens])
         links, groups = _forests(same, least)
-        out.extend((None, int(ids[a]), int(ids[b])) for a, b in links)
+        out.extend((None, int(ids[a]), int(ids[b]), None) for a, b in links)
         if dense:
             for group in np.unique(groups):
                 own = np.flatnonzero(groups == group)
-                out.append((path, int(ids[own[same[np.ix_(own, own)].sum(axis=1).argmax()]]), None))
+                centre = own[same[np.ix_(own, own)].sum(axis=1).argmax()]
+                out.append((path, int(ids[centre]), None, tokens[centre].tobytes()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple | None = None
@@ -149,8 +151,9 @@ def _compare(least: float):
                     node(int(path[at]), bool(dense[at]), ids[at:end], tokens[at:end], out)
                 at = end
             held = tuple(x[at:] for x in held)
-            columns = list(zip(*out)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["path", "a", "b"])
+            columns = list(zip(*out)) or [()] * 4
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["path", "a", "b", "tokens"])
 
     return compare
 
@@ -168,32 +171,34 @@ def _candidate_links(sets: DataFrame, similarity: float, runs: int) -> DataFrame
     in parts, and only the central set of each group found goes on.
     """
     least = similarity - 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
-    tokens = sets.select("id", "tokens")
 
     def compared(nodes: DataFrame) -> DataFrame:
         parts = F.ceil(F.col("n") / NODE_LIMIT)
         rows = nodes.select(
-            "path", F.pmod(F.xxhash64("id", "path"), parts).alias("part"), "id", (F.col("n") > NODE_LIMIT).alias("dense")
-        ).join(tokens, "id").select("path", "part", "id", "dense", "tokens")
+            "path", F.pmod(F.xxhash64("id", "path"), parts).alias("part"), "id", (F.col("n") > NODE_LIMIT).alias("dense"), "tokens"
+        )
         rows = rows.repartition("path", "part").sortWithinPartitions("path", "part", "id")
-        return staged(rows.mapInArrow(_compare(least), "path long, a long, b long"), "compared")
+        return staged(rows.mapInArrow(_compare(least), "path long, a long, b long, tokens binary"), "compared")
+
+    def shared(level: DataFrame) -> DataFrame:
+        return level.join(level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path")
 
-    level = staged(tokens.mapInArrow(_children(similarity, runs), "path long, id long"), "paths")
+    roots = staged(sets.select("id", "tokens").mapInArrow(_children(similarity, runs), "path long, id long"), "paths")
+    nodes = staged(shared(roots).join(sets.select("id", "tokens").hint("merge"), "id"), "nodes")
     small, found, turn = [], [], 0
     while True:
-        sizes = level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        nodes = staged(level.join(sizes, "path"), "nodes")
         small.append(nodes.where(F.col("n") <= NODE_LIMIT))
         large = nodes.where(F.col("n") > NODE_LIMIT)
         if large.isEmpty():
             break
         turn += 1
         if turn % SPLITS:
-            paths = large.join(tokens, "id").select("id", "tokens", "path")
-            level = staged(paths.mapInArrow(_children(similarity), "path long, id long"), "paths")
+            level = large.select("id", "tokens", "path").mapInArrow(_children(similarity), "path long, id long, tokens binary")
+            level = staged(level, "paths")
         else:
             found.append(compared(large))
-            level = found[-1].where("b IS NULL").select("path", F.col("a").alias("id"))
+            level = found[-1].where("b IS NULL").select("path", F.col("a").alias("id"), "tokens")
+        nodes = staged(shared(level), "nodes")
     found.append(compared(reduce(DataFrame.unionByName, small)))
     links = reduce(DataFrame.unionByName, found).where("b IS NOT NULL")
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -230,12 +235,14 @@ def near_duplicates(
     sketches = staged(known.mapInArrow(_sketches(width), "id long, k1 long, k2 long, tokens binary"), "sketches")
     texts = sketches.groupBy("k1", "k2").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     member = staged(sketches.select("id", "k1", "k2").join(texts, ["k1", "k2"]).select("id", "text_id", "copies"), "text-copies")
-    sets = sketches.join(member.where("id = text_id").select("id"), "id", "left_semi")
+    # Joins that move texts, sketches or sets are hinted, so that their plan is the same for any amount of links.
+    first = member.where("id = text_id").select("id").hint("merge")
+    sets = staged(sketches.select("id", "tokens").join(first, "id", "left_semi"), "sets")
 
     found = staged(_candidate_links(sets, similarity, runs), "candidate-links")
     linked = found.select(F.col("a").alias("id")).union(found.select("b")).distinct()
-    shingles = staged(known.join(linked, "id", "left_semi").mapInArrow(_sets_of(width), "id long, shingles array<bigint>"), "shingles")
-    both = found.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
+    shingles = staged(known.join(linked.hint("merge"), "id", "left_semi").mapInArrow(_sets_of(width), "id long, shingles array<bigint>"), "shingles")
+    both = found.join(shingles.toDF("a", "of_a").hint("merge"), "a").join(shingles.toDF("b", "of_b").hint("merge"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     links = staged(both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), "verified-links")
 
