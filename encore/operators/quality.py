@@ -214,19 +214,23 @@ def clean_customers(store: Store, placeholder: str = "unknown") -> tuple[DataFra
     In order: location text is tidied and upper-cased; emails are trimmed and
     lower-cased; of rows sharing a cleaned email only the smallest customer id
     stays; missing names, emails and states become ``placeholder``.  The
-    placeholder is treated as a missing marker throughout (never tidied,
-    never deduplicated), so cleaning a cleaned table changes nothing.  The
+    placeholder is treated as a missing marker in the fields it fills (never
+    tidied, never deduplicated), so cleaning a cleaned table changes nothing.  The
     second frame holds each dropped row with ``kept_customer_id``.
     """
     cols = store.store_customer.columns
-    located = normalize_text(store.store_customer, ["city", "state", "country"], "upper", keep=placeholder)
+    located = normalize_text(store.store_customer, ["city", "country"], "upper")
+    located = normalize_text(located, ["state"], "upper", keep=placeholder)
     mailed = located.withColumn(
         "email", F.when(F.col("email") == placeholder, F.col("email")).otherwise(email_key(F.col("email")))
     )
     real = F.col("email").isNotNull() & (F.col("email") != placeholder)
     kept_ids = mailed.where(real).groupBy("email").agg(F.min("customer_id").alias("kept_customer_id"))
-    tagged = mailed.join(kept_ids, "email", "left")
-    survivors = tagged.where(F.col("kept_customer_id").isNull() | (F.col("kept_customer_id") == F.col("customer_id")))
+    # Rows without an email stay out of the join: they would all meet on one key.
+    tagged = mailed.where(real).join(kept_ids, "email")
+    survivors = tagged.where(F.col("kept_customer_id") == F.col("customer_id")).select(*cols).unionByName(
+        mailed.where(~real).select(*cols)
+    )
     dropped = tagged.where(F.col("kept_customer_id") != F.col("customer_id")).select(*cols, "kept_customer_id")
     clean = fill_missing(
         survivors.select(*cols), {c: placeholder for c in ("first_name", "last_name", "email", "state")}
@@ -249,7 +253,9 @@ def customer_quality_failures(store: Store) -> DataFrame:
         .where(F.col("n") > 1)
         .select(F.col("email").alias("shared_email"))
     )
-    dup = cust.join(shared, F.col("email").eqNullSafe(F.col("shared_email")), "left_semi").select(
+    unmailed = cust.where(F.col("email").isNull())
+    several = unmailed.agg(F.count(F.lit(1))).scalar() > 1
+    dup = cust.join(shared, F.col("email") == F.col("shared_email"), "left_semi").unionByName(unmailed.where(several)).select(
         F.lit("duplicate").alias("check"), F.lit("email").alias("column_name"), "customer_id", row
     )
     return _union([*missing, dup])

@@ -263,3 +263,7 @@ def media_type_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def track_price_realization(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.track_price_realization(load_store(spark, root))
+
+
+def repeat_purchase_by_first_genre(spark: SparkSession, root: str) -> DataFrame:
+    return retention.repeat_purchase_by_first_genre(load_store(spark, root))

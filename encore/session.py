@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -74,14 +73,3 @@ def _looks_like_app_subdir(path: str) -> bool:
     except ValueError:
         return False
     return True
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (remote stores need none)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)

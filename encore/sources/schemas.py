@@ -102,6 +102,3 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("playlist_track", "playlist_id", "playlist", "playlist_id"),
     ("playlist_track", "track_id", "track", "track_id"),
 )
-
-# Tables whose size does not grow with the data, so they may be broadcast.
-FIXED_SIZE_TABLES: frozenset[str] = frozenset({"employee", "genre", "media_type"})

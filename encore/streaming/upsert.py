@@ -5,8 +5,7 @@ most one row per key.  Readers keep, per key, the row of the highest batch.
 Writing a batch is therefore O(batch) however large the table grows, and
 replaying a batch after a failure (the sink is called again with the same
 id) only adds identical rows that the read collapses, so a restart never
-loses or doubles a key.  ``compact`` rewrites the merged view into a new
-folder when the log has grown long.
+loses or doubles a key.
 """
 
 from __future__ import annotations
@@ -48,9 +47,3 @@ class UpsertTable:
         cols = [f.name for f in self.schema.fields]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("row"))
         return latest.select([F.col(f"row.{c}").alias(c) for c in cols])
-
-    def compact(self, spark: SparkSession, path: str) -> "UpsertTable":
-        """Write the merged view as a single batch at a new ``path`` and return that table."""
-        compacted = UpsertTable(path, self.keys, self.schema)
-        compacted.write_batch(self.read(spark), 0)
-        return compacted

@@ -15,6 +15,7 @@ from tests.compare import assert_matches_sql
 AS_OF = "2026-01-01 00:00:00"
 
 CASES = [
+    ("repeat_purchase_by_first_genre", lambda s: R.repeat_purchase_by_first_genre(s), R.REPEAT_PURCHASE_BY_FIRST_GENRE_SQL, False),
     ("customer_locations", lambda s: C.customer_locations(s), C.CUSTOMER_LOCATIONS_SQL, False),
     ("top_customers_by_country", lambda s: C.top_customers_by_country(s), C.TOP_CUSTOMERS_BY_COUNTRY_SQL, False),
     ("top_track_per_customer", lambda s: C.top_track_per_customer(s), C.TOP_TRACK_PER_CUSTOMER_SQL, False),
