@@ -71,7 +71,7 @@ def train(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    sample_per_class: int = 4000,
+    sample_per_class: int = 2500,
     size: int = 8,
     epochs: int = 12,
     rate: float = 2.0,

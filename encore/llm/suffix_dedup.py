@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from encore.llm.staging import staged
 
 #: Suffixes sorted at a time, and about as many merged by one task.
-RUN = 1 << 20
+RUN = 1 << 19
 RUN_SCHEMA = "range int, lcp binary, tails binary, docs binary, starts binary"
 
 
