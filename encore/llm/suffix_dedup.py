@@ -1,6 +1,7 @@
 """Removing repeated passages by a distributed merge sort of suffixes.
 
-Tasks sort the suffixes of their documents (as far as the passage length),
+Passages that cannot repeat are set aside first, by hashes of short strings in
+them. Tasks sort the other suffixes of their documents (as far as the passage length),
 front-code them and exchange them by range. Each range is merged with a loser
 tree that remembers how much of each suffix is known to equal the last one put
 out, so no known prefix is compared again. Equal suffixes come out in a row;
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.hashing import mixed
 from encore.llm.staging import staged
 
 #: Suffixes sorted at a time, and about as many merged by one task.
@@ -33,14 +35,55 @@ def _spans(docs: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray
     return [docs[first], starts[first], starts[last] + length]
 
 
-def _sorted_run(texts: list[tuple[int, bytes]], length: int, splitters: np.ndarray) -> tuple[list[tuple], list[np.ndarray]]:
+def _extreme(values: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
+    """Least or greatest value of each run of ``width`` neighbours."""
+    have = 1
+    while have * 2 <= width:
+        values = of(values[:-have], values[have:])
+        have *= 2
+    rest = width - have
+    return of(values[: len(values) - rest], values[rest:]) if rest else values
+
+
+def _marks(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each passage the least hash of the short strings in it, and all places' hashes that are such a mark.
+
+    Equal passages have equal marks, so a passage whose mark occurs only once
+    in the corpus cannot repeat.
+    """
+    if len(data) < length:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    hashes, size = mixed(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)), 1
+    while size * 4 <= length:
+        hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:]
+        hashes ^= hashes >> np.uint64(29)
+        size *= 2
+    width = length - size + 1
+    marks = _extreme(hashes, width, np.minimum)
+    edge = np.zeros(width - 1, np.uint64)
+    return marks, hashes[_extreme(np.concatenate([edge, marks, edge]), width, np.maximum) == hashes]
+
+
+def _mark_counter(length: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found, n = np.unique(_marks((text.as_py() or "").encode("utf-8", "surrogatepass"), length)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), doc, np.int64)), pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["doc", "mark", "n"]
+                )
+
+    return count
+
+
+def _sorted_run(texts: list[tuple[int, bytes, np.ndarray]], length: int, splitters: np.ndarray) -> tuple[list[tuple], list[np.ndarray]]:
     """Front-coded suffixes by range, each once, and spans of those that repeat within the run."""
-    data = np.frombuffer(b"".join(t for _, t in texts), dtype=np.uint8)
-    sizes = np.array([len(t) for _, t in texts])
-    usable = np.maximum(sizes - length + 1, 0)
+    data = np.frombuffer(b"".join(t for _, t, _ in texts), dtype=np.uint8)
+    sizes = np.array([len(t) for _, t, _ in texts])
+    usable = np.array([len(s) for _, _, s in texts])
     begin = np.cumsum(sizes) - sizes
-    starts = np.arange(usable.sum()) - np.repeat(np.cumsum(usable) - usable, usable)
-    docs = np.repeat(np.array([d for d, _ in texts], dtype=np.int64), usable)
+    starts = np.concatenate([s for _, _, s in texts])
+    docs = np.repeat(np.array([d for d, _, _ in texts], dtype=np.int64), usable)
     at = np.repeat(begin, usable) + starts
     if not len(at):
         return [], _spans(docs, starts, length)
@@ -70,7 +113,7 @@ def _sorted_run(texts: list[tuple[int, bytes]], length: int, splitters: np.ndarr
 
 def _run_writer(length: int, splitters: np.ndarray):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes]] = []
+        held: list[tuple[int, bytes, np.ndarray]] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
@@ -80,9 +123,10 @@ def _run_writer(length: int, splitters: np.ndarray):
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["range", "lcp", "tails", "docs", "starts"])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, text, repeated in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                held.append((doc, data))
+                known = repeated.values.to_numpy().view(np.uint64)
+                held.append((doc, data, np.flatnonzero(np.isin(_marks(data, length)[0], known))))
                 size += len(data)
                 if size >= RUN:
                     yield flush()
@@ -228,7 +272,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ranges = total // RUN + 1
     splitters = np.unique(heads[np.arange(1, ranges) * len(heads) // ranges])
 
-    runs = staged(rows.mapInArrow(_run_writer(length, splitters), RUN_SCHEMA), "suffix-runs")
+    # Only passages whose mark occurs more than once are sorted; all others are certain not to repeat.
+    marks = staged(rows.mapInArrow(_mark_counter(length), "doc long, mark long, n long"), "passage-marks")
+    repeated = marks.groupBy("mark").agg(F.sum("n").alias("all")).where(F.col("all") > 1).select("mark")
+    of_text = marks.join(repeated, "mark").groupBy("doc").agg(F.collect_list("mark").alias("marks"))
+    sortable = rows.join(of_text, rows["id"] == of_text["doc"]).select("id", "text", "marks")
+    runs = staged(sortable.mapInArrow(_run_writer(length, splitters), RUN_SCHEMA), "suffix-runs")
     spans = "doc long, start long, end long"
     across = runs.where("range >= 0").groupBy("range").applyInArrow(lambda table: _merge_range(length)(table.drop(["range"])), spans)
     repeats = runs.where("range < 0").mapInArrow(_own_spans, spans).unionByName(across)
