@@ -1,11 +1,14 @@
 """Removing repeated passages by a distributed merge sort of suffixes.
 
-Passages that cannot repeat are set aside first, by hashes of short strings in
-them. Tasks sort the other suffixes of their documents (as far as the passage length),
-front-code them and exchange them by range. Each range is merged with a loser
-tree that remembers how much of each suffix is known to equal the last one put
-out, so no known prefix is compared again. Equal suffixes come out in a row;
-all but the first of them in the corpus are repeats.
+Every passage holds an anchor: the short string in it with the least hash. Equal
+passages have equal anchors at the same place, so it is enough to sort the
+suffixes that start at anchors, each followed by the text before it, read
+backwards. Anchors that occur once in the corpus cannot lie in a repeat and are
+set aside first. Tasks sort the suffixes of their documents, front-code them and
+exchange them. Each part is merged with a loser tree that remembers how much of
+each suffix is known to equal the last one put out, so no known prefix is
+compared again. Neighbours in that order tell which passages are equal; all but
+the first of them in the corpus are repeats.
 """
 
 from __future__ import annotations
@@ -21,18 +24,13 @@ from pyspark.sql import functions as F
 from encore.llm.hashing import mixed
 from encore.llm.staging import staged
 
-#: Suffixes sorted at a time, and about as many merged by one task.
-RUN = 1 << 19
-RUN_SCHEMA = "range int, lcp binary, tails binary, docs binary, starts binary"
-
-
-def _spans(docs: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
-    """Bytes covered by passages of ``length`` at these places, as (doc, start, end)."""
-    order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order]
-    first = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + length))[: len(docs)])
-    last = np.append(first[1:], len(docs)) - 1 if len(first) else first
-    return [docs[first], starts[first], starts[last] + length]
+#: Suffixes that a task sorts at a time.
+RUN = 1 << 16
+#: Bytes of text whose suffixes are merged by one task.
+PART = 1 << 24
+RUN_SCHEMA = "part int, lcp binary, tails binary, docs binary, starts binary"
+#: Stands for the text beyond a document's edge; no UTF-8 text holds this byte.
+EDGE = 0xFF
 
 
 def _extreme(values: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
@@ -45,92 +43,128 @@ def _extreme(values: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
     return of(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _marks(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each passage the least hash of the short strings in it, and all places' hashes that are such a mark.
+def _anchor_size(length: int) -> int:
+    """Length of anchors: the power of two from a quarter to half of a passage."""
+    return 1 << max(length.bit_length() - 2, 0)
 
-    Equal passages have equal marks, so a passage whose mark occurs only once
-    in the corpus cannot repeat.
-    """
+
+def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all anchors in a text, and their hashes."""
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes, size = mixed(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)), 1
-    while size * 4 <= length:
+    while size < _anchor_size(length):
         hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:]
         hashes ^= hashes >> np.uint64(29)
         size *= 2
     width = length - size + 1
-    marks = _extreme(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
-    return marks, hashes[_extreme(np.concatenate([edge, marks, edge]), width, np.maximum) == hashes]
+    least = np.concatenate([edge, _extreme(hashes, width, np.minimum), edge])
+    places = np.flatnonzero(_extreme(least, width, np.maximum) == hashes)
+    return places, hashes[places]
 
 
-def _mark_counter(length: int):
+def _anchor_counter(length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found, n = np.unique(_marks((text.as_py() or "").encode("utf-8", "surrogatepass"), length)[1], return_counts=True)
+                found, n = np.unique(_anchors((text.as_py() or "").encode("utf-8", "surrogatepass"), length)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), doc, np.int64)), pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["doc", "mark", "n"]
+                    [pa.array(np.full(len(found), doc, np.int64)), pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["doc", "anchor", "n"]
                 )
 
     return count
 
 
-def _sorted_run(texts: list[tuple[int, bytes, np.ndarray]], length: int, splitters: np.ndarray) -> tuple[list[tuple], list[np.ndarray]]:
-    """Front-coded suffixes by range, each once, and spans of those that repeat within the run."""
-    data = np.frombuffer(b"".join(t for _, t, _ in texts), dtype=np.uint8)
-    sizes = np.array([len(t) for _, t, _ in texts])
-    usable = np.array([len(s) for _, _, s in texts])
-    begin = np.cumsum(sizes) - sizes
-    starts = np.concatenate([s for _, _, s in texts])
-    docs = np.repeat(np.array([d for d, _, _ in texts], dtype=np.int64), usable)
-    at = np.repeat(begin, usable) + starts
-    if not len(at):
-        return [], _spans(docs, starts, length)
-    windows = np.lib.stride_tricks.sliding_window_view(data, length)[at]
-    order = np.argsort(windows.view(f"S{length}").ravel(), kind="stable")
-    windows, docs, starts = windows[order], docs[order], starts[order]
-    differs = windows[1:] != windows[:-1]
-    lcp = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), length))
-    group = np.cumsum(lcp < length)
-    earliest = np.lexsort((starts, docs, group))
-    firsts = earliest[np.append(True, np.diff(group[earliest]) > 0)]
-    repeats = np.ones(len(lcp), dtype=bool)
-    repeats[firsts] = False
-    spans = _spans(docs[repeats], starts[repeats], length)
-    lcp = lcp[lcp < length]
-    windows, docs, starts = windows[firsts], docs[firsts], starts[firsts]
-    of_range = np.searchsorted(splitters, windows[:, :8].copy().view(">u8").ravel().astype(np.uint64), side="right")
-    rows = []
-    for r in np.unique(of_range):
-        own = of_range == r
-        known = lcp[own].copy()
-        known[0] = 0
-        tails = windows[own][np.arange(length) >= known[:, None]].tobytes()
-        rows.append((int(r), known.astype("<i4").tobytes(), tails, docs[own].tobytes(), starts[own].tobytes()))
-    return rows, spans
-
-
-def _run_writer(length: int, splitters: np.ndarray):
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes, np.ndarray]] = []
-        size = 0
+def _suffixes(data: bytes, places: np.ndarray, length: int) -> np.ndarray:
+    """For each place the ``length`` bytes from there on, then those before it, backwards."""
+    reach = length - _anchor_size(length)
+    padded = np.concatenate([np.full(reach, EDGE, np.uint8), np.frombuffer(data, np.uint8), np.full(length, EDGE, np.uint8)])
+    around = np.lib.stride_tricks.sliding_window_view(padded, reach + length)[places]
+    return np.concatenate([around[:, reach:], around[:, :reach][:, ::-1]], axis=1)
 
-        def flush() -> pa.RecordBatch:
-            rows, spans = _sorted_run(held, length, splitters)
-            rows.append((-1, spans[2].astype("<i8").tobytes(), b"", spans[0].tobytes(), spans[1].tobytes()))
-            types = (pa.int32(), *[pa.binary()] * 4)
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["range", "lcp", "tails", "docs", "starts"])
 
+def _order(strings: np.ndarray) -> np.ndarray:
+    return np.argsort(np.ascontiguousarray(strings).view(f"S{strings.shape[1]}").ravel(), kind="stable")
+
+
+def _common_prefixes(strings: np.ndarray) -> np.ndarray:
+    """How much of each row equals the row before."""
+    differs = strings[1:] != strings[:-1]
+    return np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), strings.shape[1]))[: len(strings)]
+
+
+def _repeats(suffixes: np.ndarray, lcp: np.ndarray, docs: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which of these sorted suffixes hold a passage first, and spans (doc, start, end) of the other passages.
+
+    A passage is named by how far it reaches before its anchor, by the suffixes
+    that share the rest of it and by those that share what lies before.
+    """
+    before = suffixes[:, length:]
+    backwards = _order(before)
+    shared_before = _common_prefixes(before[backwards])
+    age = np.lexsort((starts, docs))
+    first = np.zeros(len(docs), dtype=bool)
+    repeated = np.zeros((len(docs), before.shape[1] + 3), dtype=np.int8)
+    of_before = np.zeros(len(docs), dtype=np.int64)
+    for reach in range(before.shape[1] + 1):
+        inside = suffixes[:, length - reach - 1] != EDGE
+        if reach:
+            inside &= before[:, reach - 1] != EDGE
+        of_before[backwards] = np.cumsum(shared_before < reach)
+        passage = np.cumsum(lcp < length - reach) * (len(docs) + 1) + of_before
+        at = age[inside[age]]
+        earliest = at[np.unique(passage[at], return_index=True)[1]]
+        first[earliest] = True
+        repeated[at, reach + 1] = 1
+        repeated[earliest, reach + 1] = 0
+    edges = np.diff(repeated, axis=1)
+    row, nearest = np.nonzero(edges == 1)
+    farthest = np.nonzero(edges == -1)[1] - 1
+    return first, [docs[row], starts[row] - farthest, starts[row] - nearest + length]
+
+
+def _sorted_run(suffixes: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: np.ndarray, length: int) -> list[tuple]:
+    """Front-coded suffixes by part, without those that only repeat others of the run, and spans of repeats within it."""
+    order = _order(suffixes)
+    suffixes, docs, starts, parts = suffixes[order], docs[order], starts[order], parts[order]
+    first, (doc, start, end) = _repeats(suffixes, _common_prefixes(suffixes), docs, starts, length)
+    rows = [(-1, end.astype("<i8").tobytes(), b"", doc.astype("<i8").tobytes(), start.astype("<i8").tobytes())]
+    for part in np.unique(parts[first]):
+        own = first & (parts == part)
+        known = _common_prefixes(suffixes[own])
+        tails = suffixes[own][np.arange(suffixes.shape[1]) >= known[:, None]].tobytes()
+        rows.append((int(part), known.astype("<i4").tobytes(), tails, docs[own].tobytes(), starts[own].tobytes()))
+    return rows
+
+
+def _run_writer(length: int, parts: int):
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for doc, text, repeated in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                known = repeated.values.to_numpy().view(np.uint64)
-                held.append((doc, data, np.flatnonzero(np.isin(_marks(data, length)[0], known))))
-                size += len(data)
-                if size >= RUN:
-                    yield flush()
-                    held, size = [], 0
+                places, hashes = _anchors(data, length)
+                known = np.isin(hashes, repeated.values.to_numpy().view(np.uint64))
+                places, part = places[known], (mixed(hashes[known]) % np.uint64(parts)).astype(np.int64)
+                for at in range(0, len(places), RUN):
+                    some = places[at : at + RUN]
+                    yield _suffixes(data, some, length), np.full(len(some), doc, np.int64), some, part[at : at + RUN]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            rows = _sorted_run(*(np.concatenate(c) for c in zip(*held)), length)
+            types = (pa.int32(), *[pa.binary()] * 4)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "lcp", "tails", "docs", "starts"])
+
+        for piece in pieces(batches):
+            held.append(piece)
+            size += len(piece[1])
+            if size >= RUN:
+                yield flush()
+                held, size = [], 0
         if held:
             yield flush()
 
@@ -169,8 +203,8 @@ def _common(a: bytes, b: bytes, known: int, length: int) -> int:
     return low
 
 
-def merged(runs: list[_Run], length: int) -> Iterator[tuple[bool, int, int]]:
-    """All suffixes in order, as (equals the one before, doc, start)."""
+def merged(runs: list[_Run], length: int) -> Iterator[tuple[int, _Run]]:
+    """All suffixes in order: how much of each equals the one before, and the run that stands at it."""
     leaves = 1
     while leaves < len(runs):
         leaves *= 2
@@ -194,11 +228,9 @@ def merged(runs: list[_Run], length: int) -> Iterator[tuple[bool, int, int]]:
     for node in range(leaves - 1, 0, -1):
         winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
     best = winners[1] if leaves > 1 else 0
-    first = True
     while known[best] >= 0:
         run = runs[best]
-        yield known[best] == length and not first, run.docs[run.at], run.starts[run.at]
-        first = False
+        yield known[best], run
         known[best] = run.next()
         node = (best + leaves) // 2
         while node:
@@ -206,19 +238,20 @@ def merged(runs: list[_Run], length: int) -> Iterator[tuple[bool, int, int]]:
             node //= 2
 
 
-def _merge_range(length: int):
+def _merge_part(length: int):
+    size = 2 * length - _anchor_size(length)
+
     def merge(table: pa.Table) -> pa.Table:
-        runs = [_Run(r["lcp"], r["tails"], r["docs"], r["starts"], length) for r in table.to_pylist()]
-        docs, starts, first = [], [], (0, 0)
-        for same, doc, start in merged(runs, length):
-            if not same:
-                first = (doc, start)
-                continue
-            later = max(first, (doc, start))
-            first = min(first, (doc, start))
-            docs.append(later[0])
-            starts.append(later[1])
-        return pa.table(dict(zip(("doc", "start", "end"), _spans(np.array(docs, np.int64), np.array(starts, np.int64), length))))
+        runs = [_Run(r["lcp"], r["tails"], r["docs"], r["starts"], size) for r in table.to_pylist()]
+        suffixes, lcp, docs, starts = bytearray(), [], [], []
+        for known, run in merged(runs, size):
+            suffixes += run.key
+            lcp.append(known)
+            docs.append(run.docs[run.at])
+            starts.append(run.starts[run.at])
+        rows = np.frombuffer(suffixes, np.uint8).reshape(-1, size)
+        spans = _repeats(rows, np.array(lcp), np.array(docs, np.int64), np.array(starts, np.int64), length)[1]
+        return pa.table(dict(zip(("doc", "start", "end"), spans)))
 
     return merge
 
@@ -264,23 +297,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Splitters only balance the ranges, so a small sample of documents will do.
-    sample = rows.where("text IS NOT NULL").orderBy(F.xxhash64("id")).select(F.substring("text", 1, 2000)).limit(500).collect()
-    heads = [np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8) for t, in sample]
-    heads = [np.lib.stride_tricks.sliding_window_view(h, 8).copy().view(">u8").ravel() for h in heads if len(h) >= 8]
-    heads = np.sort(np.concatenate(heads).astype(np.uint64)) if heads else np.zeros(1, np.uint64)
-    ranges = total // RUN + 1
-    splitters = np.unique(heads[np.arange(1, ranges) * len(heads) // ranges])
-
-    # Only passages whose mark occurs more than once are sorted; all others are certain not to repeat.
-    marks = staged(rows.mapInArrow(_mark_counter(length), "doc long, mark long, n long"), "passage-marks")
-    repeated = marks.groupBy("mark").agg(F.sum("n").alias("all")).where(F.col("all") > 1).select("mark")
-    of_text = marks.join(repeated, "mark").groupBy("doc").agg(F.collect_list("mark").alias("marks"))
-    sortable = rows.join(of_text, rows["id"] == of_text["doc"]).select("id", "text", "marks")
-    runs = staged(sortable.mapInArrow(_run_writer(length, splitters), RUN_SCHEMA), "suffix-runs")
+    parts = total // PART + 1
+
+    anchors = staged(rows.mapInArrow(_anchor_counter(length), "doc long, anchor long, n long"), "passage-anchors")
+    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("all")).where(F.col("all") > 1).select("anchor")
+    of_text = anchors.join(repeated, "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
+    sortable = rows.join(of_text, rows["id"] == of_text["doc"]).select("id", "text", "anchors")
+    runs = staged(sortable.mapInArrow(_run_writer(length, parts), RUN_SCHEMA), "suffix-runs")
     spans = "doc long, start long, end long"
-    across = runs.where("range >= 0").groupBy("range").applyInArrow(lambda table: _merge_range(length)(table.drop(["range"])), spans)
-    repeats = runs.where("range < 0").mapInArrow(_own_spans, spans).unionByName(across)
+    merge = _merge_part(length)
+    across = runs.where("part >= 0").groupBy("part").applyInArrow(lambda table: merge(table.drop(["part"])), spans)
+    repeats = runs.where("part < 0").mapInArrow(_own_spans, spans).unionByName(across)
     of_doc = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = rows.join(of_doc, rows["id"] == of_doc["doc"], "left").select("id", "text", "spans")
     result = joined.mapInArrow(
