@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,8 @@ def _anchor_counter(length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if doc is None:
+                    continue
                 found, n = np.unique(_anchors((text.as_py() or "").encode("utf-8", "surrogatepass"), length)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), doc, np.int64)), pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["doc", "anchor", "n"]
@@ -114,27 +117,38 @@ def _repeats(suffixes: np.ndarray, lcp: np.ndarray, docs: np.ndarray, starts: np
         of_before[backwards] = np.cumsum(shared_before < reach)
         passage = np.cumsum(lcp < length - reach) * (len(docs) + 1) + of_before
         at = age[inside[age]]
-        earliest = at[np.unique(passage[at], return_index=True)[1]]
-        first[earliest] = True
-        repeated[at, reach + 1] = 1
-        repeated[earliest, reach + 1] = 0
+        _, index, same = np.unique(passage[at], return_index=True, return_inverse=True)
+        first[at[index]] = True
+        earliest = at[index[same]]
+        repeated[at, reach + 1] = (docs[at] != docs[earliest]) | (starts[at] != starts[earliest])
     edges = np.diff(repeated, axis=1)
     row, nearest = np.nonzero(edges == 1)
     farthest = np.nonzero(edges == -1)[1] - 1
     return first, [docs[row], starts[row] - farthest, starts[row] - nearest + length]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes())
+
+
+def _unpacked(values: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(values), np.int64)
+
+
 def _sorted_run(suffixes: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: np.ndarray, length: int) -> list[tuple]:
-    """Front-coded suffixes by part, without those that only repeat others of the run, and spans of repeats within it."""
+    """Front-coded suffixes by part, without those that only repeat others of the run.
+
+    The first row, without tails, holds the spans of repeats within the run.
+    """
     order = _order(suffixes)
     suffixes, docs, starts, parts = suffixes[order], docs[order], starts[order], parts[order]
     first, (doc, start, end) = _repeats(suffixes, _common_prefixes(suffixes), docs, starts, length)
-    rows = [(-1, end.astype("<i8").tobytes(), b"", doc.astype("<i8").tobytes(), start.astype("<i8").tobytes())]
+    rows = [(int(parts[0]), _packed(end), None, _packed(doc), _packed(start))]
     for part in np.unique(parts[first]):
         own = first & (parts == part)
         known = _common_prefixes(suffixes[own])
-        tails = suffixes[own][np.arange(suffixes.shape[1]) >= known[:, None]].tobytes()
-        rows.append((int(part), known.astype("<i4").tobytes(), tails, docs[own].tobytes(), starts[own].tobytes()))
+        tails = suffixes[own][np.arange(suffixes.shape[1]) >= known[:, None]]
+        rows.append((int(part), _packed(known), _packed(tails), _packed(docs[own]), _packed(starts[own])))
     return rows
 
 
@@ -142,6 +156,8 @@ def _run_writer(length: int, parts: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for doc, text, repeated in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if not repeated.is_valid:
+                    continue
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 places, hashes = _anchors(data, length)
                 known = np.isin(hashes, repeated.values.to_numpy().view(np.uint64))
@@ -175,9 +191,8 @@ class _Run:
     """Reads the suffixes of one sorted run, one after another."""
 
     def __init__(self, lcp: bytes, tails: bytes, docs: bytes, starts: bytes, length: int) -> None:
-        self.lcp = np.frombuffer(lcp, "<i4").tolist()
-        self.docs, self.starts = np.frombuffer(docs, "<i8").tolist(), np.frombuffer(starts, "<i8").tolist()
-        self.tails, self.length, self.at, self.read, self.key = tails, length, -1, 0, b""
+        self.lcp, self.docs, self.starts = (_unpacked(c).tolist() for c in (lcp, docs, starts))
+        self.tails, self.length, self.at, self.read, self.key = zstandard.decompress(tails), length, -1, 0, b""
 
     def next(self) -> int:
         """Go to the next suffix; how much of it equals the one before, or -1 at the end."""
@@ -242,27 +257,22 @@ def _merge_part(length: int):
     size = 2 * length - _anchor_size(length)
 
     def merge(table: pa.Table) -> pa.Table:
-        runs = [_Run(r["lcp"], r["tails"], r["docs"], r["starts"], size) for r in table.to_pylist()]
+        rows = table.to_pylist()
+        runs = [_Run(r["lcp"], r["tails"], r["docs"], r["starts"], size) for r in rows if r["tails"] is not None]
+        within = [[_unpacked(r[c]) for c in ("docs", "starts", "lcp")] for r in rows if r["tails"] is None]
         suffixes, lcp, docs, starts = bytearray(), [], [], []
         for known, run in merged(runs, size):
             suffixes += run.key
             lcp.append(known)
             docs.append(run.docs[run.at])
             starts.append(run.starts[run.at])
-        rows = np.frombuffer(suffixes, np.uint8).reshape(-1, size)
-        spans = _repeats(rows, np.array(lcp), np.array(docs, np.int64), np.array(starts, np.int64), length)[1]
-        return pa.table(dict(zip(("doc", "start", "end"), spans)))
+        in_order = np.frombuffer(suffixes, np.uint8).reshape(-1, size)
+        across = _repeats(in_order, np.array(lcp, np.int64), np.array(docs, np.int64), np.array(starts, np.int64), length)[1]
+        return pa.table(dict(zip(("doc", "start", "end"), map(np.concatenate, zip(across, *within)))))
 
     return merge
 
 
-def _own_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            columns = [pa.array(np.frombuffer(row[c], "<i8")) for c in ("docs", "starts", "lcp")]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "end"])
-
-
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -292,8 +302,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns per row the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
     removed bytes), ``kept`` (what is left, as bytes) and ``kept_sha256``.
 
-    A NULL text is empty; texts shorter than ``length`` stay whole. Ids must be
-    unique and not NULL.
+    A NULL text is empty; texts shorter than ``length`` and those with a NULL id
+    stay whole. Copies of a row count as one document. Rows that share an id
+    must be such copies.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -302,12 +313,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     anchors = staged(rows.mapInArrow(_anchor_counter(length), "doc long, anchor long, n long"), "passage-anchors")
     repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("all")).where(F.col("all") > 1).select("anchor")
     of_text = anchors.join(repeated, "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
-    sortable = rows.join(of_text, rows["id"] == of_text["doc"]).select("id", "text", "anchors")
-    runs = staged(sortable.mapInArrow(_run_writer(length, parts), RUN_SCHEMA), "suffix-runs")
-    spans = "doc long, start long, end long"
+    # Both joins take all rows by id, so Spark shuffles the texts once for the two.
+    sortable = rows.join(of_text, rows["id"] == of_text["doc"], "left").select("id", "text", "anchors")
+    runs = sortable.mapInArrow(_run_writer(length, parts), RUN_SCHEMA)
     merge = _merge_part(length)
-    across = runs.where("part >= 0").groupBy("part").applyInArrow(lambda table: merge(table.drop(["part"])), spans)
-    repeats = runs.where("part < 0").mapInArrow(_own_spans, spans).unionByName(across)
+    repeats = runs.groupBy("part").applyInArrow(lambda table: merge(table.drop(["part"])), "doc long, start long, end long")
     of_doc = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = rows.join(of_doc, rows["id"] == of_doc["doc"], "left").select("id", "text", "spans")
     result = joined.mapInArrow(

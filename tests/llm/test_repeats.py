@@ -39,3 +39,10 @@ def test_many_small_runs_and_ranges(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "RUN", 2000)
     assert {r["doc_id"]: r["kept"] for r in remove_repeats(documents(spark, texts)).collect()} == whole
     assert remove_repeats(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_copies_of_a_row_are_one_document_and_rows_without_an_id_stay_whole(spark):
+    text = words(60, 1)
+    docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, text, 1), (None, text, 2)], "doc_id long, text string, part int")
+    got = sorted((r["doc_id"] or 0, r["n_removed"]) for r in remove_repeats(docs).collect())
+    assert got == [(0, 0), (1, 0), (1, 0), (2, len(text))]
