@@ -118,10 +118,10 @@ def lifetime_value_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per-customer spend forecast, with a per-segment summary and held-out error."""
     out = run_dir(spark, "lifetime_value_forecast")
     shared_dir(spark)
-    forecast, summary, metrics = models.lifetime_value_forecast(load_store(spark, root))
+    forecast, metrics = models.lifetime_value_forecast(load_store(spark, root))
     _write_metrics(spark, metrics, f"{out}/metrics")
     result = _write(forecast, f"{out}/forecast")
-    summary.write.mode("errorifexists").parquet(f"{out}/segments")
+    models.segment_summary(result).write.mode("errorifexists").parquet(f"{out}/segments")
     return result
 
 
