@@ -131,7 +131,9 @@ def mix_sources(
             name, size, target, copies, _, left = plan[source]
             left -= at["until"] - at["words"]
             last = done == ROUNDS and 2 * left >= at["words"]  # the nearer side of the last cell
-            plan[source] = (name, size, target, copies, at["cell"] + last, left)
+            # A budget met at the start of the cell needs no further histogram: its threshold gets the full number of bits.
+            bits = 0 if left > 0 else (ROUNDS - done) * ROUND_BITS
+            plan[source] = (name, size, target, copies, (at["cell"] + last) << bits, left)
     shift = HASH_BITS - ROUNDS * ROUND_BITS
     below = (F.shiftright("_key", shift) < F.col("_prefix")).cast("int")
     return joined().select(

@@ -120,6 +120,12 @@ def test_mix_meets_the_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_of_equally_long_documents_is_exact(spark):
+    docs = documents(spark, ["word"] * 6000, ["a", "b"] * 3000)
+    taken = {r["source"]: r["taken"] for r in mix_sources(docs).groupBy("source").agg({"taken": "sum"}).toDF("source", "taken").collect()}
+    assert taken == {"a": 2000, "b": 4000}
+
+
 def test_secrets_are_found_through_every_layer(spark):
     secret = "password: hunter2hunter2"  # made up, as are all credentials here
     b64 = lambda data: base64.b64encode(data).decode()
