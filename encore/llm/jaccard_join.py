@@ -4,8 +4,9 @@ Each distinct shingle set is represented by min-hash tokens. A run of the join
 starts with all sets in one node and splits nodes by tokens that are drawn for
 the node: sets that share a drawn token move on together. Small nodes are
 compared in full. One run finds a similar pair with a fair chance; repeated
-runs bring the chance to the target recall. Links found by comparing tokens are
-then checked on the full shingle sets.
+runs bring the chance to the target recall. Links found by comparing tokens only
+gather sets into loose groups. Inside a group, all pairs are then compared on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ from encore.llm.staging import staged
 TOKENS = 128
 #: A node with more sets than this is split further.
 NODE_LIMIT = 128
-#: Every so many turns, large nodes are compared in parts instead of split.
-SPLITS = 4
+#: Large nodes are split so many times. Each split loses some similar pairs of a run, so more of them need more runs.
+SPLITS = 2
+#: Sets compared at once on their full shingles, and shingles looked at in one step.
+BLOCK = 512
+COLUMNS = 4096
 _MAX = float(1 << 64)
 
 
@@ -81,79 +85,46 @@ def _children(similarity: float, runs: int | None = None):
     return split
 
 
-def _forests(same: np.ndarray, least: float, layers: int = 2) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links that join similar sets at their most similar pairs, and each set's group.
+def _group_starts(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric yes/no matrix, the first row that it is linked with, directly or through others."""
+    start = np.full(len(alike), -1)
+    for first in range(len(alike)):
+        if start[first] < 0:
+            start[first], reached = first, [first]
+            while len(reached):
+                new = np.flatnonzero(alike[reached].any(axis=0) & (start < 0))
+                start[new], reached = first, new
+    return start
 
-    The second layer repeats this without the links of the first, so that one
-    link that fails the full check does not part a group.
-    """
-    n, same = len(same), same.copy()
-    np.fill_diagonal(same, -1)
-    links, groups = [], np.arange(n)
-    for layer in range(layers):
-        left = np.ones(n, dtype=bool)
-        best, source = np.full(n, -1.0), np.zeros(n, dtype=np.int64)
-        group = 0
-        for _ in range(n):
-            at = int(np.where(left, best, -2).argmax())
-            if best[at] >= least:
-                links.append((int(source[at]), at))
-                same[source[at], at] = same[at, source[at]] = -1
-            else:
-                group = at
-                best[left] = -1
-            left[at] = False
-            if not layer:
-                groups[at] = group
-            closer = left & (same[at] > best)
-            best[closer], source[closer] = same[at][closer], at
-    return links, groups
-
-
-def _compare(least: float):
-    """Compare the sets of each node (rows come sorted by path).
-
-    Returns links (a, b), and for parts of a dense group the most central set of
-    each group found in them, as (path, a, tokens).
-    """
 
-    def node(path: int, dense: bool, ids: np.ndarray, tokens: np.ndarray, out: list) -> None:
-        if len(ids) == 2 and not dense:
-            if (tokens[0] == tokens[1]).mean() >= least:
-                out.append((None, int(ids[0]), int(ids[1]), None))
-            return
-        same = np.stack([(tokens == row).mean(axis=1) for row in tokens])
-        links, groups = _forests(same, least)
-        out.extend((None, int(ids[a]), int(ids[b]), None) for a, b in links)
-        if dense:
-            for group in np.unique(groups):
-                own = np.flatnonzero(groups == group)
-                centre = own[same[np.ix_(own, own)].sum(axis=1).argmax()]
-                out.append((path, int(ids[centre]), None, tokens[centre].tobytes()))
+def _linked(least: float):
+    """Links (a, b) that hold together the sets of each node whose tokens agree often enough (rows come sorted by path)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple | None = None
         for batch in _with_last(batches):
-            out: list = []
             if batch is not None and batch.num_rows:
-                rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
-                tokens = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint32).reshape(-1, TOKENS)
-                part = (*rows, tokens)
+                tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint32).reshape(-1, TOKENS)
+                part = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), tokens)
                 held = part if held is None else tuple(np.concatenate([a, b]) for a, b in zip(held, part))
             if held is None:
                 continue
-            path, part, ids, dense, tokens = held
-            cuts = np.flatnonzero((np.diff(path) != 0) | (np.diff(part) != 0)) + 1
-            ends = [*cuts.tolist(), *([len(path)] if batch is None else [])]
-            at = 0
+            path, ids, tokens = held
+            ends = [*(np.flatnonzero(np.diff(path)) + 1).tolist(), *([len(path)] if batch is None else [])]
+            at, out_a, out_b = 0, [], []
             for end in ends:
-                if end - at > 1 or dense[at]:
-                    node(int(path[at]), bool(dense[at]), ids[at:end], tokens[at:end], out)
+                own, of = ids[at:end], tokens[at:end]
+                if len(own) == 2:
+                    if (of[0] == of[1]).mean() >= least:
+                        out_a.append(own[:1]), out_b.append(own[1:])
+                elif len(own) > 2:
+                    start = _group_starts(np.stack([(of == row).mean(axis=1) >= least for row in of]))
+                    others = start != np.arange(len(own))
+                    out_a.append(own[start[others]]), out_b.append(own[others])
                 at = end
             held = tuple(x[at:] for x in held)
-            columns = list(zip(*out)) or [()] * 4
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["path", "a", "b", "tokens"])
+            columns = [pa.array(np.concatenate(out) if out else [], pa.int64()) for out in (out_a, out_b)]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
     return compare
 
@@ -163,45 +134,33 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
-def _candidate_links(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
-    """Links (a, b) between sets whose tokens agree about as often as ``similarity`` asks.
+def _loose_links(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
+    """Links (a, b) that join all sets which may be as similar as ``similarity`` asks into one group.
 
-    Large nodes are split again and again, which parts sets that differ. Near
-    copies stay together, so every few turns the large nodes left are compared
-    in parts, and only the central set of each group found goes on.
+    A group may hold sets that are less similar, but no similar pair of a node
+    is parted. Small nodes are compared by their tokens. Nodes that are still
+    large after the last split are taken as one group.
     """
     least = similarity - 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
 
-    def compared(nodes: DataFrame) -> DataFrame:
-        parts = F.ceil(F.col("n") / NODE_LIMIT)
-        rows = nodes.select(
-            "path", F.pmod(F.xxhash64("id", "path"), parts).alias("part"), "id", (F.col("n") > NODE_LIMIT).alias("dense"), "tokens"
-        )
-        rows = rows.repartition("path", "part").sortWithinPartitions("path", "part", "id")
-        return staged(rows.mapInArrow(_compare(least), "path long, a long, b long, tokens binary"), "compared")
-
     def shared(level: DataFrame) -> DataFrame:
-        return level.join(level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path")
+        sizes = level.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+        return level.join(sizes.where("n > 1"), "path")
 
     roots = staged(sets.select("id", "tokens").mapInArrow(_children(similarity, runs), "path long, id long"), "paths")
     nodes = staged(shared(roots).join(sets.select("id", "tokens").hint("merge"), "id"), "nodes")
-    small, found, turn = [], [], 0
-    while True:
-        small.append(nodes.where(F.col("n") <= NODE_LIMIT))
-        large = nodes.where(F.col("n") > NODE_LIMIT)
+    small = [nodes.where(F.col("n") <= NODE_LIMIT)]
+    large = nodes.where(F.col("n") > NODE_LIMIT)
+    for _ in range(SPLITS):
         if large.isEmpty():
             break
-        turn += 1
-        if turn % SPLITS:
-            level = large.select("id", "tokens", "path").mapInArrow(_children(similarity), "path long, id long, tokens binary")
-            level = staged(level, "paths")
-        else:
-            found.append(compared(large))
-            level = found[-1].where("b IS NULL").select("path", F.col("a").alias("id"), "tokens")
-        nodes = staged(shared(level), "nodes")
-    found.append(compared(reduce(DataFrame.unionByName, small)))
-    links = reduce(DataFrame.unionByName, found).where("b IS NOT NULL")
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        level = large.select("id", "tokens", "path").mapInArrow(_children(similarity), "path long, id long, tokens binary")
+        nodes = staged(shared(staged(level, "paths")), "nodes")
+        small.append(nodes.where(F.col("n") <= NODE_LIMIT))
+        large = nodes.where(F.col("n") > NODE_LIMIT)
+    rows = reduce(DataFrame.unionByName, small).select("path", "id", "tokens").repartition("path").sortWithinPartitions("path", "id")
+    links = rows.mapInArrow(_linked(least), "a long, b long")
+    return links.unionByName(large.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))).distinct()
 
 
 def _sets_of(width: int):
@@ -215,6 +174,87 @@ def _sets_of(width: int):
     return of
 
 
+def _shared_counts(sets: pa.ListArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Number of shingles that each set of ``first`` shares with each set of ``second``."""
+    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
+    _, code, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = times[code] > 1
+    order = np.argsort(code[common], kind="stable")
+    owner, code = owner[common][order], code[common][order]
+    code = np.cumsum(np.diff(code, prepend=code[:1]) != 0)
+    total = np.zeros((len(first), len(second)))
+    for at in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
+        low, high = np.searchsorted(code, [at, at + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, int(code[-1]) + 1 - at)), dtype=np.float32)
+        has[owner[low:high], code[low:high] - at] = 1
+        total += has[first] @ has[second].T
+    return total
+
+
+def _verified(similarity: float):
+    """Compare the full sets of two blocks of a group, or of one with itself (rows come sorted by group, i, j and id).
+
+    Returns for each set with a similar one how many it has here (``links``) and
+    the least id that it is linked with, directly or through others (``least``).
+    """
+
+    def of_blocks(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, block = rows.column(3).to_numpy(), rows.column(4).to_numpy()
+        sets = rows.column(5)
+        size = np.diff(sets.offsets.to_numpy())
+        i, j = rows.column(1)[0].as_py(), rows.column(2)[0].as_py()
+        first, second = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        both = _shared_counts(sets, first, second)
+        alike = np.zeros((len(ids), len(ids)), dtype=bool)
+        alike[np.ix_(first, second)] = both >= similarity * (size[first][:, None] + size[second] - both)
+        alike |= alike.T
+        np.fill_diagonal(alike, False)
+        links = alike.sum(axis=1)
+        found = links > 0
+        return ids[found], links[found], ids[_group_starts(alike)][found]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+        for batch in _with_last(batches):
+            ready = []
+            if batch is None:
+                ready += [held] if held else []
+            elif batch.num_rows:
+                keys = np.stack([batch.column(k).to_numpy() for k in range(3)], axis=1)
+                cuts = [0, *(np.flatnonzero((np.diff(keys, axis=0) != 0).any(axis=1)) + 1).tolist(), len(keys)]
+                for at, end in zip(cuts, cuts[1:]):
+                    key = tuple(keys[at])
+                    if held and key != last:
+                        ready.append(held)
+                        held = []
+                    held.append(batch.slice(at, end - at))
+                    last = key
+            out = [of_blocks(pa.concat_batches(parts) if len(parts) > 1 else parts[0]) for parts in ready]
+            columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)] or [pa.array([], pa.int64())] * 3
+            yield pa.RecordBatch.from_arrays(columns, names=["text_id", "links", "least"])
+
+    return compare
+
+
+def _exact_links(groups: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """All similar pairs inside each group, as counts per text and block pair: (text_id, links, least).
+
+    Groups (``node``, ``component``) larger than a block are compared block by
+    block in separate tasks, so that no task and no table holds all their pairs.
+    """
+    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("n"))
+    block = F.pmod(F.xxhash64("node"), F.col("n")).alias("block")
+    placed = groups.join(blocks, "component").select(F.col("node").alias("id"), "component", "n", block)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("other")
+    pairs = placed.select("id", "component", "block", other).select(
+        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block"
+    )
+    rows = pairs.join(shingles.hint("merge"), "id").select("component", "i", "j", "id", "block", "shingles")
+    rows = rows.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "id")
+    return rows.mapInArrow(_verified(similarity), "text_id long, links long, least long")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, similarity: float = 0.8, runs: int = 12
 ) -> DataFrame:
@@ -222,9 +262,8 @@ def near_duplicates(
 
     Returns one row per row of ``docs``: the id, ``text_id`` (smallest id with
     the same shingle set), ``class_id`` (smallest id of all documents linked
-    with it, directly or through others) and ``n_links``: the verified links of
-    its text to different texts, plus its copies. Within a large group of near
-    copies the join reports links that hold the group together, not all pairs.
+    with it, directly or through others) and ``n_links``: how many different
+    texts are similar to its text, plus its copies.
 
     A NULL text is alone. Empty texts are copies of each other. Ids must be
     unique and not NULL. With 12 runs a pair at the threshold is found with a
@@ -239,14 +278,13 @@ def near_duplicates(
     first = member.where("id = text_id").select("id").hint("merge")
     sets = staged(sketches.select("id", "tokens").join(first, "id", "left_semi"), "sets")
 
-    found = staged(_candidate_links(sets, similarity, runs), "candidate-links")
-    linked = found.select(F.col("a").alias("id")).union(found.select("b")).distinct()
-    shingles = staged(known.join(linked.hint("merge"), "id", "left_semi").mapInArrow(_sets_of(width), "id long, shingles array<bigint>"), "shingles")
-    both = found.join(shingles.toDF("a", "of_a").hint("merge"), "a").join(shingles.toDF("b", "of_b").hint("merge"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    links = staged(both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), "verified-links")
+    loose = components(_loose_links(sets, similarity, runs))
+    linked = loose.select(F.col("node").alias("id")).hint("merge")
+    shingles = staged(known.join(linked, "id", "left_semi").mapInArrow(_sets_of(width), "id long, shingles array<bigint>"), "shingles")
+    counts = staged(_exact_links(loose, shingles, similarity), "verified-links")
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("links"))
+    degree = counts.groupBy("text_id").agg(F.sum("links").alias("links"))
+    links = counts.where("text_id > least").select(F.col("text_id").alias("a"), F.col("least").alias("b"))
     group = components(links).select(F.col("node").alias("text_id"), "component")
     of_text = group.join(degree, "text_id")
     return (

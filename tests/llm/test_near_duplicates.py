@@ -59,6 +59,19 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want))
 
 
+def test_pairs_among_documents_of_one_template(spark):
+    template = words(300, 31, 10**6)
+    texts = []
+    for i in range(250):  # most are less similar to each other than asked, each to one other just enough
+        own = _edited(template, 5, i)
+        texts += [own, _edited(own, 5, 1000 + i)]
+    rows = {r["doc_id"]: r for r in near_duplicates(documents(spark, texts)).collect()}
+    sets = [_shingles(t) for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert [rows[i]["class_id"] for i in range(len(texts))] == _classes(texts)
+    assert [rows[i]["n_links"] for i in range(len(texts))] == links
+
+
 def test_tables_without_links(spark):
     assert near_duplicates(documents(spark, []).limit(0)).count() == 0
     assert [r["class_id"] for r in near_duplicates(documents(spark, [None])).collect()] == [0]
