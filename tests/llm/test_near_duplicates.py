@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from encore.llm import jaccard_join
 from encore.llm.components import components
 from encore.llm.jaccard_join import drop_near_duplicates, near_duplicates
 
@@ -72,6 +73,15 @@ def test_pairs_among_documents_of_one_template(spark):
     assert [rows[i]["n_links"] for i in range(len(texts))] == links
 
 
+def test_every_link_of_near_copies_counts(spark, monkeypatch):
+    text = words(400, 5, 10**6)
+    texts = [_edited(text, 1, i) for i in range(10)] + [_edited(text, 1, 3)]
+    assert {r["n_links"] for r in near_duplicates(documents(spark, texts)).collect()} == {9, 10}
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
+    got = {r["doc_id"]: r["n_links"] for r in near_duplicates(documents(spark, texts[:10])).collect()}
+    assert got == dict.fromkeys(range(10), 9)
+
+
 def test_tables_without_links(spark):
     assert near_duplicates(documents(spark, []).limit(0)).count() == 0
     assert [r["class_id"] for r in near_duplicates(documents(spark, [None])).collect()] == [0]
