@@ -14,18 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.decontamination import contamination
+from encore.llm.exact_dedup import exact_duplicates
 from encore.llm.exact_topk import nearest
 from encore.llm.html_extraction import extract_text
+from encore.llm.importance import importance_sample
 from encore.llm.jaccard_join import near_duplicates
 from encore.llm.mixing import mix_sources
 from encore.llm.quality import QualityModel, score_quality, train
 from encore.llm.secret_scan import KINDS, find_secrets
 from encore.llm.suffix_dedup import remove_repeats
+from encore.llm.token_alignment import alignment_report
 from encore.llm.token_output import read_token_index, write_token_ids
 from encore.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,6 +75,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeats(table(spark, root, "documents")).drop("kept")
 
 
+def equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts of every document, and which one stays."""
+    return exact_duplicates(table(spark, root, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def target_like_draw(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of all documents, drawn by their likeness to the benchmark texts."""
+    return importance_sample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources takes of every document."""
     return mix_sources(table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
@@ -93,6 +107,13 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return read_token_index(spark, path)
 
 
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer fit together in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ALIGNED_TOKENIZERS]
+    return alignment_report(table(spark, root, "documents"), *files)
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = table(spark, root, "embeddings")
