@@ -16,6 +16,23 @@ from encore.functions.money import line_revenue
 from encore.sources.store import Store
 
 
+#: Parts among which rows without a key are dealt in a join.
+KEYLESS_PARTS = 4096
+
+
+def looked_up(rows: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    """Every row of ``rows``, once, with the other columns of its ``parent`` row, or NULLs.
+
+    ``parent`` holds each key once. Rows with a NULL key match nothing; they are dealt
+    among many tasks instead of all meeting in one.
+    """
+    part = F.when(F.col(key).isNull(), 1 + F.pmod(F.xxhash64(*rows.columns), F.lit(KEYLESS_PARTS))).otherwise(F.lit(0))
+    # Always 0, but no constant: Spark would drop a constant from the keys by which it deals rows to tasks.
+    keyed = parent.withColumnRenamed(parent_key or key, "_key").withColumn("_part", F.col("_key") % 1)
+    dealt = rows.withColumn("_dealt", part)
+    return dealt.join(keyed, (F.col(key) == F.col("_key")) & (F.col("_dealt") == F.col("_part")), "left").drop("_key", "_part", "_dealt")
+
+
 def invoices(store: Store) -> DataFrame:
     """Each stored invoice once (rows sharing an ``invoice_id`` are copies)."""
     return store.invoice.dropDuplicates(["invoice_id"])

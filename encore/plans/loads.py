@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from encore.operators import models, quality
+from encore.operators import decline, merging, models, quality, sales
 from encore.plans.reports import PLACEHOLDER
 from encore.session import run_dir, shared_dir
 from encore.sources.store import load_store
@@ -83,6 +83,36 @@ def invoice_line_clean_load(spark: SparkSession, root: str) -> DataFrame:
     return _write_tagged(quality.tag_invoice_lines(load_store(spark, root)), f"{out}/invoice_line")
 
 
+def customer_account_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices under the kept account of their customer; accounts and merged ids land beside them."""
+    out = run_dir(spark, "customer_account_merge")
+    store = load_store(spark, root)
+    merged = _write(merging.merged_customers(store), f"{out}/merged_ids")
+    merging.customer_accounts(store, merged).write.mode("errorifexists").parquet(f"{out}/customer")
+    return _write(merging.account_invoices(store, merged), f"{out}/invoice")
+
+
+def catalogue_clean_load(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks with their album, artist and genre, respelled ones merged; merged ids land beside them."""
+    out = run_dir(spark, "catalogue_clean_load")
+    store = load_store(spark, root)
+    merged = _write(merging.merged_names(store), f"{out}/merged_ids")
+    return _write(merging.clean_catalogue(store, merged), f"{out}/catalogue")
+
+
+def sales_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """The wide sales table, one row per invoice line, as the source of reports and spreadsheets."""
+    return _write(sales.sales_lines(load_store(spark, root)), f"{run_dir(spark, 'sales_fact_load')}/sales")
+
+
+def reduced_spending_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who spend less than before; how many of a country's buyers do lands beside them."""
+    out = run_dir(spark, "reduced_spending_customers")
+    spending = _write(decline.period_spending(load_store(spark, root)), f"{out}/spending")
+    decline.reduced_spending_by_country(spending).write.mode("errorifexists").parquet(f"{out}/by_country")
+    return _write(decline.reduced_spending(spending), f"{out}/customers")
+
+
 def invoice_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "invoice_stream_ingest")
     return streams.ingest_table(spark, root, "invoice", "invoice_id", f"{out}/target", f"{out}/checkpoint")

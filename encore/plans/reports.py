@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, approx, catalogue, customers, hierarchy, products, quality, retention, revenue
+from encore.operators import affinity, approx, catalogue, customers, decline, hierarchy, products, quality, retention, revenue
 from encore.session import shared_dir
 from encore.sources.store import load_store, table_row_counts
 
@@ -267,3 +267,7 @@ def track_price_realization(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_purchase_by_first_genre(spark: SparkSession, root: str) -> DataFrame:
     return retention.repeat_purchase_by_first_genre(load_store(spark, root))
+
+
+def lapsed_customer_traits(spark: SparkSession, root: str) -> DataFrame:
+    return decline.lapsed_customer_traits(load_store(spark, root))
