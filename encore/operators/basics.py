@@ -35,12 +35,12 @@ def looked_up(rows: DataFrame, parent: DataFrame, key: str, parent_key: str | No
 
 def invoices(store: Store) -> DataFrame:
     """Each stored invoice once (rows sharing an ``invoice_id`` are copies)."""
-    return store.invoice.dropDuplicates(["invoice_id"])
+    return store.invoice if "invoice" in store.unique else store.invoice.dropDuplicates(["invoice_id"])
 
 
 def lines(store: Store) -> DataFrame:
     """Each stored invoice line once (rows sharing an ``invoice_line_id`` are copies)."""
-    return store.invoice_line.dropDuplicates(["invoice_line_id"])
+    return store.invoice_line if "invoice_line" in store.unique else store.invoice_line.dropDuplicates(["invoice_line_id"])
 
 
 def invoice_keys(store: Store) -> DataFrame:

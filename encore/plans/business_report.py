@@ -1,6 +1,7 @@
 """The whole set of store analyses as one job, each result written to its own folder.
 
-Results are independent, so several are computed at once from a small
+The two sales tables are first written without their repeated rows, and every
+report reads those copies.  Results are independent, so several are computed at once from a small
 thread pool: Spark runs jobs submitted from different threads concurrently,
 which keeps the cluster busy while small results finish.
 """
@@ -11,8 +12,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators.basics import invoices, lines
 from encore.plans import reports as R
 from encore.session import run_dir
+from encore.sources.store import Store, load_store
 
 # The analyses, grouped by the business question they answer.
 ANALYSES = (
@@ -59,17 +62,27 @@ ANALYSES = (
 )
 
 
+def _prepared(store: Store, path: str) -> Store:
+    """The store with invoices and lines written once, without repeated rows."""
+    frames = {}
+    for name, rows in (("invoice", invoices(store)), ("invoice_line", lines(store))):
+        rows.write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
+        frames[name] = store.spark.read.schema(rows.schema).parquet(f"{path}/{name}.parquet")
+    return Store(store.spark, store.source, store.fmt, frames, unique=frames)
+
+
 def business_questions_report(spark: SparkSession, root: str, parallel: int = 4) -> DataFrame:
     """Write every analysis of the store at ``root``; return one row per result set.
 
     Columns: ``question, result, rows, path``.
     """
     out = run_dir(spark, "business_questions_report")
+    store = _prepared(load_store(spark, root), f"{out}/sales_tables")
 
     def run(item):
         question, name, job = item
         path = f"{out}/{name}"
-        job(spark, root).write.mode("errorifexists").parquet(path)
+        job(spark, store).write.mode("errorifexists").parquet(path)
         return question, name, spark.read.parquet(path).count(), path
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

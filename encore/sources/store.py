@@ -8,7 +8,7 @@ action runs, so Catalyst can push filters and column pruning into every scan.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +76,8 @@ class Store:
 
     ``source`` is a folder of ``<table>.parquet`` paths, or ``catalog:<db>`` for
     tables of a catalog database.  ``frames`` supplies tables directly, which is
-    how callers hand in DataFrames they already have.
+    how callers hand in DataFrames they already have.  ``unique`` names tables
+    known to hold no repeated rows, so that nothing removes them again.
     """
 
     def __init__(
@@ -85,11 +86,13 @@ class Store:
         source: str | None = None,
         fmt: str = "parquet",
         frames: Mapping[str, DataFrame] | None = None,
+        unique: Iterable[str] = (),
     ) -> None:
         self.spark = spark
         self.source = source
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self.unique = frozenset(unique)
 
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -116,12 +119,16 @@ class Store:
         """A copy of this store with one table replaced."""
         frames = dict(self._frames)
         frames[name] = df
-        return Store(self.spark, self.source, self.fmt, frames)
+        return Store(self.spark, self.source, self.fmt, frames, self.unique - {name})
 
 
-def load_store(spark: SparkSession, source: str, fmt: str = "parquet") -> Store:
-    """Bind the store at ``source``; every table is validated when first used."""
-    return Store(spark, source, fmt)
+def load_store(spark: SparkSession, source: str | Store, fmt: str = "parquet") -> Store:
+    """Bind the store at ``source``; every table is validated when first used.
+
+    A :class:`Store` is returned as it is, so that a report also runs on tables
+    that a job has prepared.
+    """
+    return source if isinstance(source, Store) else Store(spark, source, fmt)
 
 
 def table_row_counts(store: Store) -> DataFrame:

@@ -10,7 +10,7 @@ from encore.operators import retention as R
 from encore.operators import revenue as V
 from encore.sources.store import load_store
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -94,6 +94,18 @@ def test_pair_counts_split_invoices_match_brute_force(spark, count):
     assert got == want
 
 
+def test_reports_on_prepared_tables_equal_those_on_stored_ones(spark, odd_dir):
+    """The whole report reads sales tables whose repeated rows were removed once."""
+    from encore.plans import reports
+    from encore.plans.business_report import business_questions_report
+
+    done = {r.result: r for r in business_questions_report(spark, odd_dir).collect()}
+    assert len(done) == 40
+    for name in ("top_tracks", "country_spend_profile", "monthly_revenue", "genre_affinity", "lifetime_value"):
+        direct = sorted(rows_of(getattr(reports, name)(spark, odd_dir)), key=repr)
+        assert sorted(rows_of(spark.read.parquet(done[name].path)), key=repr) == direct, name
+
+
 def test_purchase_gaps_match_brute_force(spark):
     """Same-day invoices, copies, undated rows and unknown customers, against pairwise gaps."""
     from datetime import datetime
