@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -19,36 +21,55 @@ BLOCKS = frozenset(
 #: Open elements that a start tag ends, by tag.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}}
 _PARAGRAPH_STAYS_OPEN = BLOCKS - {"body", "caption", "html", "tbody", "td", "tfoot", "th", "thead", "tr"}
-VARIES = None
+#: Elements nested deeper are aligned as children of their ancestor at this depth.
+DEEPEST = 100
+_NUMBER = re.compile(r"\d+")
 
 
 @dataclass
-class Node:
-    """An element: its tag, the words of its class, id and role, its children and own text."""
+class Element:
+    """An element of a page: its tag, its class, id and role, the element around it, its children and own text."""
 
     tag: str
     names: str = ""
-    kids: list[Node] = field(default_factory=list)
-    text: str | None = ""
-    pages: int = 1
-
-    @property
-    def label(self) -> tuple[str, str]:
-        return self.tag, self.names
+    parent: Element | None = None
+    kids: list[Element] = field(default_factory=list)
+    text: str = ""
 
 
 @dataclass
 class Page:
-    """A parsed page: its tree and its text in page order, with None where a block begins or ends."""
+    """A parsed page: its elements and its text in page order, with None where a block begins or ends."""
+
+    elements: list[Element]
+    parts: list[tuple[Element, str] | None]
+
+
+@dataclass
+class Slot:
+    """A place in the aligned trees of several pages.
+
+    Neighbouring elements with one tag and name share a slot. ``texts`` holds the
+    number of pages on which each text stands there; long texts by a digest.
+    """
 
-    root: Node
-    parts: list[tuple[Node, str] | None]
+    tag: str
+    names: str
+    pages: int = 1
+    texts: dict[str, int] = field(default_factory=dict)
+    varies: bool = False
+    kids: list[Slot] = field(default_factory=list)
+    elements: list[Element] = field(default_factory=list)
+
+    @property
+    def label(self) -> tuple[str, str]:
+        return self.tag, self.names
 
 
 def parse(html: str) -> Page:
     """Read a page leniently: unclosed and stray tags are allowed. Scripts and styles hold no text."""
-    root = Node("")
-    stack, parts, at = [root], [], 0
+    root = Element("")
+    stack, elements, parts, at = [root], [root], [], 0
     while True:
         m = _MARKUP.search(html, at)
         chunk = html[at : m.start() if m else len(html)]
@@ -59,7 +80,7 @@ def parse(html: str) -> Page:
         elif chunk:
             parts.append((stack[-1], " "))
         if m is None:
-            return Page(root, parts)
+            return Page(elements, parts)
         at = m.end()
         if not m[2]:
             continue
@@ -82,8 +103,9 @@ def parse(html: str) -> Page:
             if stack[depth].tag in BLOCKS and stack[depth].tag != "p":
                 break
         names = " ".join(sorted(a or b or c for a, b, c in _NAMES.findall(m[3]))).lower() if "=" in m[3] else ""
-        node = Node(tag, names)
-        stack[-1].kids.append(node)
+        node = Element(tag, names, stack[-1])
+        elements.append(node)
+        stack[min(len(stack) - 1, DEEPEST)].kids.append(node)
         if tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -91,32 +113,33 @@ def parse(html: str) -> Page:
             stack.append(node)
 
 
-def folded(node: Node) -> Node:
-    """A copy in which neighbouring elements with one label are merged into one."""
-    kids: list[Node] = []
-    for kid in node.kids:
-        own = folded(kid)
-        if kids and kids[-1].label == own.label:
-            kids[-1] = _joined(kids[-1], own)
-        else:
-            kids.append(own)
-    return Node(node.tag, node.names, kids, node.text, node.pages)
+def text_key(text: str) -> str:
+    """What stands for an element's text in a slot: white space does not matter."""
+    text = " ".join(text.split())
+    return text if len(text) <= 32 else hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
 
 
-def _joined(a: Node, b: Node) -> Node:
-    merged = merge(a, b)
-    merged.text, merged.pages = (a.text or "") + (b.text or ""), a.pages
-    return merged
+def slots(element: Element) -> Slot:
+    """The slots of one page. Numbers in names are left out, as they tell pages apart, not places."""
+    key = text_key(element.text)
+    slot = Slot(element.tag, _NUMBER.sub("", element.names), texts={key: 1} if key else {}, elements=[element])
+    for kid in element.kids:
+        own = slots(kid)
+        if slot.kids and slot.kids[-1].label == own.label:
+            slot.kids[-1] = merge(slot.kids[-1], own, max)
+        else:
+            slot.kids.append(own)
+    return slot
 
 
-def _matching(a: Node, b: Node) -> int:
-    """Simple tree matching: the most node pairs that an order-preserving match can have."""
+def _matching(a: Slot, b: Slot) -> int:
+    """Simple tree matching: the most slot pairs that an order-preserving match can have."""
     if a.label != b.label:
         return 0
-    return 1 + _table(a.kids, b.kids)[-1][-1]
+    return 1 + (_table(a.kids, b.kids)[-1][-1] if a.kids and b.kids else 0)
 
 
-def _table(a: list[Node], b: list[Node]) -> list[list[int]]:
+def _table(a: list[Slot], b: list[Slot]) -> list[list[int]]:
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
         for j, y in enumerate(b):
@@ -124,8 +147,8 @@ def _table(a: list[Node], b: list[Node]) -> list[list[int]]:
     return best
 
 
-def align(a: list[Node], b: list[Node]) -> list[tuple[Node | None, Node | None]]:
-    """Children of two matched nodes side by side; None where one has no partner."""
+def align(a: list[Slot], b: list[Slot]) -> list[tuple[Slot | None, Slot | None]]:
+    """Children of two matched slots side by side; None where one has no partner."""
     if [x.label for x in a] == [y.label for y in b]:
         return list(zip(a, b))
     best, i, j, out = _table(a, b), len(a), len(b), []
@@ -142,7 +165,18 @@ def align(a: list[Node], b: list[Node]) -> list[tuple[Node | None, Node | None]]
     return out[::-1]
 
 
-def merge(a: Node, b: Node) -> Node:
-    """One tree for both: text that differs varies, and elements of only one side stay."""
-    kids = [merge(x, y) if x and y else x or y for x, y in align(a.kids, b.kids)]
-    return Node(a.tag, a.names, kids, a.text if a.text == b.text else VARIES, a.pages + b.pages)
+def merge(a: Slot, b: Slot, count: Callable[[int, int], int] = int.__add__) -> Slot:
+    """One tree for both. Pages are added up, or with ``count=max`` taken for the same page."""
+    texts = dict(a.texts)
+    for key, pages in b.texts.items():
+        texts[key] = count(texts.get(key, 0), pages)
+    kids = [merge(x, y, count) if x and y else x or y for x, y in align(a.kids, b.kids)]
+    return Slot(a.tag, a.names, count(a.pages, b.pages), texts, a.varies or b.varies, kids, a.elements + b.elements)
+
+
+def usual(slot: Slot, pages: int) -> Slot:
+    """The slots and texts that at least half of ``pages`` have; a slot that loses a text varies."""
+    texts = {key: n for key, n in slot.texts.items() if 2 * n >= pages}
+    kids = [usual(kid, pages) for kid in slot.kids if 2 * kid.pages >= pages]
+    varies = slot.varies or len(texts) < len(slot.texts) or len(kids) < len(slot.kids)
+    return Slot(slot.tag, slot.names, slot.pages, texts, varies, kids)
