@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import gzip
 import os
+import random
 import re
+import time
 import zlib
 from urllib.parse import quote
 
@@ -22,6 +24,7 @@ from encore.session import run_dir
 
 from tests.llm.rows import documents, words
 
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -148,6 +151,53 @@ def test_secrets_are_found_through_every_layer(spark):
     assert got == {0: [], 1: [], 2: [("assign", 12, 26), ("access", 27, 47), ("hex", 48, 72)], 3: []}
 
 
+def _hidden(text):
+    """Spans that only decoding finds."""
+    plain, found = all_spans(text)
+    return [s for s in found if s not in plain]
+
+
+def test_no_layer_hides_a_secret(spark):
+    secret = b"password: hunter2hunter2"  # made up, as are all credentials here
+    deep = secret
+    for _ in range(12):
+        deep = gzip.compress(deep)
+    far = gzip.compress(words(400_000, 1).encode() + b" " + secret + b" " + words(300_000, 2).encode())
+    b64 = lambda data: base64.b64encode(data).decode()
+    parts = {
+        "many levels of compression": b64(deep),
+        "far into packed data": b64(far),
+        "wrapped lines": base64.encodebytes(gzip.compress(secret + words(90, 1).encode())).decode().strip(),
+        "a NUL byte": b64(b"\x00\x01" + secret + b"\xff"),
+        "part of a path": f"https://a.test/v1/get/{b64(secret)}/x",
+        "an unreadable byte beside it": f"https://a.test/caf%E9?{quote(secret.decode())}",
+    }
+    for name, part in parts.items():
+        spans = _hidden(f"see {part} end")
+        assert any(k == "assign" and 4 <= a < b <= 4 + len(part) for k, a, b in spans), name
+
+
+def test_long_chains_of_encodings_take_little_time():
+    secret = quote("password: hunter2hunter2")  # made up
+    begin = time.process_time()
+    for text in ("%" + "25" * 50_000 + "41", secret.replace("%", "%" + "25" * 20_000), "\\u005c" + "u005c" * 20_000 + "u0041", "%25" * 33_000):
+        all_spans(text)
+    assert _hidden(secret.replace("%", "%" + "25" * 20_000))
+    assert time.process_time() - begin < 5
+
+
+def test_plain_secrets_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    pool = ["password", "Secret", "api_key", "TOKEN", "=", ":", " ", '"', "'", "AKIA" + "Z9" * 8, "0af3" * 6, "abcdef", "%41", "é", "\n", "x.y/z"]
+    for _ in range(400):
+        text = "".join(rng.choice(pool) for _ in range(30))
+        want = [("assign", *m.span()) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
+        want += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        plain, found = all_spans(text)
+        assert sorted(plain) == sorted(want) and set(plain) <= set(found)
+
+
 def test_nearest_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(0)
     rows = [(i, rng.normal(0, 0.3, 8).astype(np.float32).tolist()) for i in range(400)]
