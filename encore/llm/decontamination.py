@@ -195,6 +195,9 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without contaminated documents; all others stay as they are. Ids must be unique."""
-    bad = contamination(docs, benchmark, id_col=id_col, **options).where("contaminated").select(F.col(id_col).alias("_bad"))
-    return docs.join(bad, docs[id_col] == F.col("_bad"), "left_anti")
+    """``docs`` without contaminated documents; all others stay as they are.
+
+    Rows that repeat an id go together; rows without an id stay.
+    """
+    bad = contamination(docs, benchmark, id_col=id_col, **options).where("contaminated")
+    return docs.alias("docs").join(bad.alias("bad"), F.col(f"docs.{id_col}") == F.col(f"bad.{id_col}"), "left_anti")

@@ -297,6 +297,9 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
-    kept = near_duplicates(docs, id_col=id_col, **options).where(F.col(id_col) == F.col("class_id")).select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, docs[id_col] == F.col("_kept"), "left_semi")
+    """``docs`` with one document of each group: the one with the smallest id.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
+    gone = near_duplicates(docs, id_col=id_col, **options).where(F.col(id_col) != F.col("class_id"))
+    return docs.alias("docs").join(gone.alias("gone"), F.col(f"docs.{id_col}") == F.col(f"gone.{id_col}"), "left_anti")

@@ -146,13 +146,12 @@ def mix_sources(
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as many times as the mix takes it.
 
-    Keeps the columns of ``docs``; ids must be unique. Options are those of
+    Keeps the columns of ``docs``. Rows that repeat an id are each taken as often
+    as one of them; rows without an id are taken once. Options are those of
     :func:`mix_sources`.
     """
     key = options.get("id_col", "doc_id")
-    taken = mix_sources(docs, **options).where("copies > 0").select(F.col(key).alias("_id"), F.col("copies").alias("_n"))
-    return (
-        docs.join(taken, docs[key] == F.col("_id"))
-        .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-        .drop("_id", "_n")
-    )
+    taken = mix_sources(docs, **options).where("copies > 0").groupBy(key).agg(F.max("copies").alias("copies"))
+    times = taken.select(key, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("time"))
+    known = docs.alias("docs").join(times.alias("times"), F.col(f"docs.{key}") == F.col(f"times.{key}")).select("docs.*")
+    return known.unionAll(docs.where(F.col(key).isNull()))

@@ -91,7 +91,8 @@ def train(
         part = part.orderBy(F.xxhash64("_id"), "_id").limit(sample_per_class)
         sample = part if sample is None else sample.unionByName(part)
     # The sample has at most two short rows per ``sample_per_class``.
-    known = docs.join(F.broadcast(sample), docs[id_col] == F.col("_id")).select("label", text_col)
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    known = texts.join(F.broadcast(sample), F.col("_doc") == F.col("_id")).select("label", "_text")
     rows = known.mapInArrow(_sparse_features, "label int, buckets binary, shares binary").collect()
     data = [(r["label"], np.frombuffer(r["buckets"], "<i4"), np.frombuffer(r["shares"], "<f4")) for r in rows]
     data.sort(key=lambda x: (x[0], len(x[1]), x[1].tobytes()[:64]))  # the order of arrival varies
@@ -134,6 +135,9 @@ def score_quality(
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that the model rejects. Ids must be unique."""
-    bad = score_quality(docs, model, id_col=id_col, **options).where("predicted = 0").select(F.col(id_col).alias("_bad"))
-    return docs.join(bad, docs[id_col] == F.col("_bad"), "left_anti")
+    """``docs`` without the documents that the model rejects.
+
+    Rows that repeat an id go together; rows without an id stay.
+    """
+    bad = score_quality(docs, model, id_col=id_col, **options).where("predicted = 0")
+    return docs.alias("docs").join(bad.alias("bad"), F.col(f"docs.{id_col}") == F.col(f"bad.{id_col}"), "left_anti")
