@@ -8,6 +8,9 @@ token ids alone, so each distinct window is aligned once and then looked up.
 
 from __future__ import annotations
 
+import json
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -21,9 +24,9 @@ from encore.llm.blocks import text_blocks
 from encore.llm.staging import staged
 
 #: Bytes of text that are tokenized at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Distinct windows that a worker remembers; the memory is emptied when full.
-REMEMBERED_WINDOWS = 500_000
+REMEMBERED_WINDOWS = 300_000
 #: Byte-level vocabularies write each byte as a printable character: itself, or else the next one from 256 on.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {chr(b): b for b in _PRINTED} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
@@ -67,11 +70,11 @@ class Aligner:
     def __init__(self, byte_file: str, piece_file: str) -> None:
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
-        from tokenizers import Tokenizer
 
-        source = Tokenizer.from_file(byte_file)
-        special = {t.content for t in source.get_added_tokens_decoder().values()}  # ordinary text here
-        ranks = {bytes(map(_BYTE_OF.get, t)): i for t, i in source.get_vocab().items() if t not in special}
+        with open(byte_file, encoding="utf-8") as file:
+            source = json.load(file)
+        special = {t["content"] for t in source["added_tokens"]}  # ordinary text here
+        ranks = {bytes(map(_BYTE_OF.get, t)): i for t, i in source["model"]["vocab"].items() if t not in special}
         self.first = Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_file=piece_file)
         by_id = {i: t for t, i in ranks.items()}
@@ -86,8 +89,7 @@ class Aligner:
     def _clear(self) -> None:
         self.known: dict[bytes, int] = {}
         self.groups: list[str] = []
-        self.links: list[int] = []
-        self.link_ends = [0]
+        self.links, self.link_ends = array("q"), array("q", [0])
 
     def _tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of both tokenizers for every text; none where their bytes are not those of the text."""
@@ -95,21 +97,22 @@ class Aligner:
         second = [np.array(ids, dtype=np.uint32) for ids in self.second.encode(texts, num_threads=1)]
         for at, text in enumerate(texts):
             data = np.frombuffer(f" {text}".encode(), dtype=np.uint8)
-            if not text or not all(np.array_equal(v.joined(ids[at]), data) for v, ids in ((self.a, first), (self.b, second))):
+            if not text or not np.array_equal(self.b.joined(second[at]), data):  # the first keeps every byte by design
                 first[at] = second[at] = np.zeros(0, dtype=np.uint32)
         return first, second
 
     def _learn(self, window: bytes) -> None:
         """Align a new window: the first's ids, then the second's with the highest bit set."""
         ids = memoryview(window).cast("I").tolist()
-        half = sum(t < _SECOND for t in ids)
+        half = bisect_left(ids, _SECOND)  # all of the first come before all of the second
         a, b = ids[:half], [t - _SECOND for t in ids[half:]]
         cuts = {end: at for at, end in enumerate(accumulate(map(self.b.sizes.__getitem__, b)), 1)}
         groups, i, j = [], 0, 0
         for at, end in enumerate(accumulate(map(self.a.sizes.__getitem__, a)), 1):
             if end in cuts:
-                groups.append(f"{','.join(map(str, a[i:at]))}|{','.join(map(str, b[j:cuts[end]]))}")
-                i, j = at, cuts[end]
+                until = cuts[end]
+                groups.append(f"{a[i]}|{b[j]}" if at - i == until - j == 1 else f"{','.join(map(str, a[i:at]))}|{','.join(map(str, b[j:until]))}")
+                i, j = at, until
                 self.links.append(a[i - 1] << 32 | b[j - 1])
         self.groups.append(";".join(groups))
         self.link_ends.append(len(self.links))
@@ -147,7 +150,7 @@ class Aligner:
         ends = np.array(self.link_ends)
         size = np.diff(ends)[known]
         until = np.concatenate([[0], np.cumsum(size)])
-        links = np.array(self.links, dtype=np.int64)[np.repeat(ends[known] - until[:-1], size) + np.arange(until[-1])]
+        links = np.array(self.links)[np.repeat(ends[known] - until[:-1], size) + np.arange(until[-1])]
         return n_a, n_b, groups, np.diff(until[text_ends], prepend=0), links
 
 
