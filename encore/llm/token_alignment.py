@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -26,7 +26,7 @@ from encore.llm.staging import staged
 #: Bytes of text that are tokenized at once.
 BLOCK_BYTES = 1 << 18
 #: Distinct windows that a worker remembers; the memory is emptied when full.
-REMEMBERED_WINDOWS = 300_000
+REMEMBERED_WINDOWS = 450_000
 #: Byte-level vocabularies write each byte as a printable character: itself, or else the next one from 256 on.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {chr(b): b for b in _PRINTED} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
@@ -59,6 +59,18 @@ def _in_a_row(lists: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype=np.uint32), *lists])
 
 
+class _Numbered(dict):
+    """Numbers keys in the order in which they are first looked up, and passes each new one on."""
+
+    def __init__(self, on_new: Callable[[bytes], None]) -> None:
+        self.on_new = on_new
+
+    def __missing__(self, key: bytes) -> int:
+        number = self[key] = len(self)
+        self.on_new(key)
+        return number
+
+
 class Aligner:
     """Aligns a byte-level tokenizer (a ``tokenizers`` file) with a SentencePiece model.
 
@@ -87,7 +99,7 @@ class Aligner:
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(token) else piece.replace("\u2581", " ").encode()
 
     def _clear(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = _Numbered(self._learn)
         self.groups: list[str] = []
         self.links, self.link_ends = array("q"), array("q", [0])
 
@@ -116,7 +128,6 @@ class Aligner:
                 self.links.append(a[i - 1] << 32 | b[j - 1])
         self.groups.append(";".join(groups))
         self.link_ends.append(len(self.links))
-        self.known[window] = len(self.known)
 
     def _windows(self, a: np.ndarray, b: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         """The windows between anchors, as their ids in a row, and the first's tokens before each."""
@@ -141,8 +152,6 @@ class Aligner:
         first, second = self._tokens([t or "" for t in texts])
         n_a, n_b = np.array([len(ids) for ids in first]), np.array([len(ids) for ids in second])
         windows, cuts_a = self._windows(_in_a_row(first), _in_a_row(second))  # every text starts with an anchor
-        for window in set(windows).difference(self.known):
-            self._learn(window)
         known = np.fromiter(map(self.known.__getitem__, windows), dtype=np.int64, count=len(windows))
         text_ends = np.searchsorted(cuts_a, np.cumsum(n_a))
         say = list(map(self.groups.__getitem__, known.tolist()))
