@@ -12,6 +12,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +151,12 @@ def _char_spans(text: str, runs: list[tuple[int, int]]) -> list[dict[str, int]]:
     return [{"start": at[a][0], "end": at[b - 1][1]} for a, b in runs]
 
 
+def _shared_automaton(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> Broadcast[ItemAutomaton]:
+    """The automaton of all items with an id, for every task. Test sets are small and do not grow with the corpus."""
+    rows = benchmark.select(item_col, text_col).where(F.col(item_col).isNotNull()).toLocalIterator()
+    return benchmark.sparkSession.sparkContext.broadcast(ItemAutomaton([(r[0], r[1]) for r in rows], window))
+
+
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -169,11 +176,9 @@ def contamination(
     ``spans``, the hit passages as code points.
 
     NULL and wordless texts have no words and no hits, as documents and as
-    items; repeated rows are judged each for itself. The benchmark is collected
-    to build the automaton: test sets are small and do not grow with the corpus.
+    items; repeated rows are judged each for itself.
     """
-    items = [(r[0], r[1]) for r in benchmark.select(item_col, item_text_col).where(F.col(item_col).isNotNull()).toLocalIterator()]
-    automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(items, window))
+    automaton = _shared_automaton(benchmark, item_col, item_text_col, window)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = automaton.value
@@ -201,3 +206,43 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """
     bad = contamination(docs, benchmark, id_col=id_col, **options).where("contaminated")
     return docs.alias("docs").join(bad.alias("bad"), F.col(f"docs.{id_col}") == F.col(f"bad.{id_col}"), "left_anti")
+
+
+def cut_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    window: int = 13,
+    longest: int = 12,
+    max_share: float = 0.3,
+) -> DataFrame:
+    """``docs`` with benchmark passages cut out of their texts.
+
+    A passage is a run of words that windows of benchmark items cover without a
+    gap. Passages of more than ``longest`` words go. A document goes as a whole
+    if more than ``max_share`` of its words stand in passages of any length.
+
+    All other rows stay, repeated ones and those without text included, and so
+    do all other columns, whatever their names. One pass, without a shuffle.
+    """
+    automaton = _shared_automaton(benchmark, item_col, item_text_col, window)
+    column = docs.columns.index(text_col)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = automaton.value
+        for batch in batches:
+            stays, texts = [], []
+            for value in batch.column(column):
+                text = value.as_py()
+                words = words_of(text or "")
+                runs = known.hits(words)[0] if words else []
+                stays.append(sum(b - a for a, b in runs) <= max_share * len(words))
+                for span in reversed(_char_spans(text, [(a, b) for a, b in runs if b - a > longest]) if stays[-1] else []):
+                    text = text[: span["start"]] + text[span["end"] :]
+                texts.append(text)
+            cleaned = batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type))
+            yield cleaned.filter(pa.array(stays, pa.bool_()))
+
+    return docs.mapInArrow(cut, docs.schema)

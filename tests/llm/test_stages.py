@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from encore.llm.decontamination import drop_contaminated
+from encore.llm.decontamination import cut_contaminated, drop_contaminated
 from encore.llm.jaccard_join import drop_near_duplicates
 from encore.llm.mixing import take_mix
 from encore.llm.quality import drop_low_quality, train
@@ -45,3 +45,22 @@ def test_held_out_documents_are_told_apart(spark, sf_dir):
     good, poor = ([r["score"] for r in rows if r["quality"] == label] for label in (1, 0))
     pairs = [(a > b) + (a == b) / 2 for a in good for b in poor]
     assert sum(pairs) / len(pairs) > 0.9
+
+
+def test_benchmark_passages_are_cut_out(spark):
+    item, short = words(40, 3), "only three words"
+    own, tail = words(100, 11, 10**6), words(100, 12, 10**6)
+    texts = [
+        f"{own}. {item.upper()}! {tail}",  # a passage in a longer text
+        f"{own} {short} {tail}",  # a short item stays
+        f"{words(20, 13, 10**6)} {item}",  # mostly benchmark text
+        own, None, "", "?!",
+    ]
+    docs = spark.createDataFrame([(i, t, "a", *"uvwxyz", None) for i, t in enumerate([*texts, texts[0]])], SCHEMA.replace(", id string", ", id string, more string"))
+    items = spark.createDataFrame([(1, item), (2, short), (3, None), (None, own)], "item_id long, text string")
+    got = cut_contaminated(docs, items)
+    assert got.schema == docs.schema
+    rows = {r["doc_id"]: r["text"] for r in got.collect()}
+    assert rows == {0: f"{own}. ! {tail}", 7: f"{own}. ! {tail}", **{i: texts[i] for i in (1, 3, 4, 5, 6)}}
+    assert cut_contaminated(docs.limit(0), items).count() == 0
+    assert cut_contaminated(docs, items.limit(0)).count() == docs.count()
