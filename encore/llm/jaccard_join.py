@@ -3,10 +3,11 @@
 Each distinct shingle set is represented by min-hash tokens. A run of the join
 starts with all sets in one node and splits nodes by tokens that are drawn for
 the node: sets that share a drawn token move on together. Small nodes are
-compared in full. One run finds a similar pair with a fair chance; repeated
-runs bring the chance to the target recall. Links found by comparing tokens only
-gather sets into loose groups. Inside a group, all pairs are then compared on
-the full shingle sets.
+compared in full. A large node whose sets are mostly alike is one group; any
+other is split again until its nodes are small. One run finds a similar pair
+with a fair chance; repeated runs bring the chance to the target recall. Links
+found by comparing tokens only gather sets into loose groups. Inside a group,
+all pairs are then compared on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,10 +29,11 @@ from encore.llm.staging import staged
 TOKENS = 128
 #: A node with more sets than this is split further.
 NODE_LIMIT = 128
-#: Large nodes are split so many times. Each split loses some similar pairs of a run, so more of them need more runs.
-SPLITS = 2
-#: Sets compared at once on their full shingles, and shingles looked at in one step.
+#: A large node is one group if this share of its sets is like one of them.
+DENSE = 0.5
+#: Sets and shingles in a block of texts that are compared at once, and shingles looked at in one step.
 BLOCK = 512
+BLOCK_SHINGLES = 4_000_000
 COLUMNS = 4096
 _MAX = float(1 << 64)
 
@@ -58,33 +60,62 @@ def _drawn(path: np.uint64, similarity: float) -> np.ndarray:
     return np.flatnonzero(chance < np.uint64(_MAX / (similarity * TOKENS)))
 
 
-def _children(similarity: float, runs: int | None = None):
-    """Rows of the next level: (path, id) from the roots of all ``runs``, or (path, id, tokens) from each row's ``path``."""
+def _matrix(tokens: pa.Array) -> np.ndarray:
+    """One row of tokens per set."""
+    return np.frombuffer(b"".join(tokens.to_pylist()), dtype=np.uint32).reshape(-1, TOKENS)
+
+
+def _child(path: np.uint64, at: int, tokens: np.ndarray) -> np.ndarray:
+    """The nodes below ``path`` that sets with these tokens at position ``at`` move on to."""
+    return mixed((tokens.astype(np.uint64) << np.uint64(8) | np.uint64(at)) ^ path).view(np.int64)
+
+
+def _first_nodes(similarity: float, runs: int):
+    """Nodes below the roots of all runs: (path, id)."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = [(root, at) for root in mixed(np.arange(runs, dtype=np.uint64) + np.uint64(77)) for at in _drawn(root, similarity)]
+        for batch in batches:
+            tokens = _matrix(batch.column(1))
+            for root, at in drawn:
+                yield pa.RecordBatch.from_arrays([pa.array(_child(root, at, tokens[:, at])), batch.column(0)], names=["path", "id"])
+
+    return split
+
+
+def _next_nodes(similarity: float):
+    """Nodes below those of the rows (path, id, tokens), in the same columns."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn: dict[int, np.ndarray] = {}
-        roots = [int(x) for x in mixed(np.arange(runs or 0, dtype=np.uint64) + np.uint64(77))]
+        drawn: dict[np.uint64, np.ndarray] = {}
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, TOKENS)
-            paths = [roots] * len(ids) if runs else [[p] for p in batch.column(2).to_numpy().view(np.uint64).tolist()]
-            out_path, out_id, out_tokens = [], [], []
-            for of in dict.fromkeys(p for own in paths for p in own):
-                if of not in drawn:
-                    drawn[of] = _drawn(np.uint64(of), similarity)
-                rows = slice(None) if runs else np.array([own[0] == of for own in paths])
-                for at in drawn[of]:
-                    out_path.append(mixed((tokens[rows, at].astype(np.uint64) << np.uint64(8) | np.uint64(at)) ^ np.uint64(of)))
-                    out_id.append(ids[rows])
-                    out_tokens += [] if runs else [row.tobytes() for row in tokens[rows]]
-            if out_id:
-                columns = [pa.array(np.concatenate(out_path).view(np.int64)), pa.array(np.concatenate(out_id))]
-                columns += [] if runs else [pa.array(out_tokens, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["path", "id", "tokens"][: len(columns)])
+            paths, tokens = batch.column(0).to_numpy(), _matrix(batch.column(2))
+            order = np.argsort(paths, kind="stable")
+            node, row = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for rows in np.split(order, np.flatnonzero(np.diff(paths[order])) + 1) if len(order) else []:
+                path = paths[rows[:1]].view(np.uint64)[0]
+                if path not in drawn:
+                    drawn[path] = _drawn(path, similarity)
+                for at in drawn[path]:
+                    node.append(_child(path, at, tokens[rows, at]))
+                    row.append(rows)
+            moved = batch.take(pa.array(np.concatenate(row)))
+            yield moved.set_column(0, "path", pa.array(np.concatenate(node)))
 
     return split
 
 
+def _like_pivot(least: float):
+    """Whether the sets of the rows (path, tokens, pivot tokens) are like the pivot: (path, alike)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = (_matrix(batch.column(1)) == _matrix(batch.column(2))).mean(axis=1) >= least
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(alike.astype(np.int32))], names=["path", "alike"])
+
+    return compare
+
+
 def _group_starts(alike: np.ndarray) -> np.ndarray:
     """For each row of a symmetric yes/no matrix, the first row that it is linked with, directly or through others."""
     start = np.full(len(alike), -1)
@@ -104,8 +135,7 @@ def _linked(least: float):
         held: tuple | None = None
         for batch in _with_last(batches):
             if batch is not None and batch.num_rows:
-                tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint32).reshape(-1, TOKENS)
-                part = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), tokens)
+                part = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), _matrix(batch.column(2)))
                 held = part if held is None else tuple(np.concatenate([a, b]) for a, b in zip(held, part))
             if held is None:
                 continue
@@ -138,29 +168,32 @@ def _loose_links(sets: DataFrame, similarity: float, runs: int) -> DataFrame:
     """Links (a, b) that join all sets which may be as similar as ``similarity`` asks into one group.
 
     A group may hold sets that are less similar, but no similar pair of a node
-    is parted. Small nodes are compared by their tokens. Nodes that are still
-    large after the last split are taken as one group.
+    is parted, unless their sketches agree too little: one case in 4,000 at the
+    threshold. Sets that share much text with many others but are not similar
+    to them part with each split.
     """
-    least = similarity - 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
+    least = similarity - 3.5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
 
     def shared(level: DataFrame) -> DataFrame:
-        sizes = level.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+        sizes = level.groupBy("path").agg(F.count("*").alias("n"))
         return level.join(sizes.where("n > 1"), "path")
 
-    roots = staged(sets.select("id", "tokens").mapInArrow(_children(similarity, runs), "path long, id long"), "paths")
-    nodes = staged(shared(roots).join(sets.select("id", "tokens").hint("merge"), "id"), "nodes")
-    small = [nodes.where(F.col("n") <= NODE_LIMIT)]
-    large = nodes.where(F.col("n") > NODE_LIMIT)
-    for _ in range(SPLITS):
-        if large.isEmpty():
-            break
-        level = large.select("id", "tokens", "path").mapInArrow(_children(similarity), "path long, id long, tokens binary")
-        nodes = staged(shared(staged(level, "paths")), "nodes")
+    tokens = sets.select("id", "tokens")
+    roots = staged(tokens.mapInArrow(_first_nodes(similarity, runs), "path long, id long"), "paths")
+    nodes = staged(shared(roots).join(tokens.hint("merge"), "id"), "nodes")
+    small, links = [nodes.where(F.col("n") <= NODE_LIMIT)], []
+    while not (large := nodes.where(F.col("n") > NODE_LIMIT).select("path", "id", "tokens")).isEmpty():
+        pivots = large.groupBy("path").agg(F.min_by(F.struct("id", "tokens"), F.xxhash64("path", "id")).alias("pivot"))
+        pairs = large.join(pivots, "path").select("path", "tokens", F.col("pivot.tokens").alias("pivot_tokens"))
+        alike = pairs.mapInArrow(_like_pivot(least), "path long, alike int").groupBy("path").agg(F.avg("alike").alias("share"))
+        dense = staged(alike.where(F.col("share") >= DENSE).join(pivots, "path").select("path", F.col("pivot.id").alias("a")), "dense-nodes")
+        links.append(large.join(dense, "path").select("a", F.col("id").alias("b")).where("a != b"))
+        rest = large.join(dense, "path", "left_anti")
+        level = staged(rest.mapInArrow(_next_nodes(similarity), "path long, id long, tokens binary"), "paths")
+        nodes = staged(shared(level), "nodes")
         small.append(nodes.where(F.col("n") <= NODE_LIMIT))
-        large = nodes.where(F.col("n") > NODE_LIMIT)
     rows = reduce(DataFrame.unionByName, small).select("path", "id", "tokens").repartition("path").sortWithinPartitions("path", "id")
-    links = rows.mapInArrow(_linked(least), "a long, b long")
-    return links.unionByName(large.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))).distinct()
+    return reduce(DataFrame.unionByName, links, rows.mapInArrow(_linked(least), "a long, b long")).distinct()
 
 
 def _sets_of(width: int):
@@ -169,7 +202,8 @@ def _sets_of(width: int):
             sets = [shingle_set(text.as_py(), width).view(np.int64) for text in batch.column(1)]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             flat = pa.array(np.concatenate(sets)) if sets else pa.array([], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], names=["id", "shingles"])
+            lists = pa.ListArray.from_arrays(pa.array(ends), flat)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), lists], names=["id", "size", "shingles"])
 
     return of
 
@@ -243,7 +277,9 @@ def _exact_links(groups: DataFrame, shingles: DataFrame, similarity: float) -> D
     Groups (``node``, ``component``) larger than a block are compared block by
     block in separate tasks, so that no task and no table holds all their pairs.
     """
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("n"))
+    n = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("long")
+    sizes = shingles.select(F.col("id").alias("node"), "size")
+    blocks = groups.join(sizes, "node").groupBy("component").agg(F.greatest(n, F.lit(1)).alias("n"))
     block = F.pmod(F.xxhash64("node"), F.col("n")).alias("block")
     placed = groups.join(blocks, "component").select(F.col("node").alias("id"), "component", "n", block)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("other")
@@ -265,22 +301,25 @@ def near_duplicates(
     with it, directly or through others) and ``n_links``: how many different
     texts are similar to its text, plus its copies.
 
-    A NULL text is alone. Empty texts are copies of each other. Ids must be
-    unique and not NULL. With 12 runs a pair at the threshold is found with a
+    A NULL text and a row without an id are alone. Empty texts are copies of
+    each other. Rows that repeat an id count as one document; should their texts
+    differ, one of them speaks for all. With 12 runs a pair at the threshold is found with a
     chance of over 99 %, more similar ones almost surely.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = rows.where("text IS NOT NULL")
+    known = rows.where("id IS NOT NULL AND text IS NOT NULL")
     sketches = staged(known.mapInArrow(_sketches(width), "id long, k1 long, k2 long, tokens binary"), "sketches")
-    texts = sketches.groupBy("k1", "k2").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-    member = staged(sketches.select("id", "k1", "k2").join(texts, ["k1", "k2"]).select("id", "text_id", "copies"), "text-copies")
+    keys = sketches.groupBy("id").agg(F.min("k1").alias("k1"), F.min_by("k2", "k1").alias("k2"))
+    texts = keys.groupBy("k1", "k2").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
+    member = staged(keys.join(texts, ["k1", "k2"]).select("id", "text_id", "copies"), "text-copies")
     # Joins that move texts, sketches or sets are hinted, so that their plan is the same for any amount of links.
     first = member.where("id = text_id").select("id").hint("merge")
-    sets = staged(sketches.select("id", "tokens").join(first, "id", "left_semi"), "sets")
+    sets = staged(sketches.select("id", "tokens").join(first, "id", "left_semi").dropDuplicates(["id"]), "sets")
 
     loose = components(_loose_links(sets, similarity, runs))
     linked = loose.select(F.col("node").alias("id")).hint("merge")
-    shingles = staged(known.join(linked, "id", "left_semi").mapInArrow(_sets_of(width), "id long, shingles array<bigint>"), "shingles")
+    of_linked = known.join(linked, "id", "left_semi").dropDuplicates(["id"])
+    shingles = staged(of_linked.mapInArrow(_sets_of(width), "id long, size int, shingles array<bigint>"), "shingles")
     counts = staged(_exact_links(loose, shingles, similarity), "verified-links")
 
     degree = counts.groupBy("text_id").agg(F.sum("links").alias("links"))

@@ -93,3 +93,10 @@ def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame(list(zip(order[:-1], order[1:])) + [(1000, 1001)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(chain).collect()}
     assert got == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000}
+
+
+def test_repeated_rows_and_rows_without_an_id(spark):
+    text = words(50, 8)
+    rows = [(1, text), (1, text), (2, text), (None, text), (None, None), (3, words(50, 9))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, 1, 1), (1, 1, 1, 1), (2, 1, 1, 1), (3, 3, 3, 0), (None, None, None, 0), (None, None, None, 0)]
