@@ -14,7 +14,7 @@ from encore.llm.decontamination import drop_contaminated
 from encore.llm.jaccard_join import drop_near_duplicates
 from encore.llm.mixing import take_mix
 from encore.llm.quality import drop_low_quality
-from encore.llm.staging import staged
+from encore.llm.staging import scratch, staged
 from encore.llm.token_output import read_token_index, write_token_ids
 from encore.session import run_dir
 
@@ -56,8 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``, each written before the next one reads it."""
+    """All stages over ``documents``, each written before the next one reads it.
+
+    Only the token files stay: a stage's own tables are removed once its result is
+    written, and the results of all stages at the end.
+    """
     docs = Q.table(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    with scratch(spark) as results:
+        for name, stage in STAGES[:-1]:
+            with scratch(spark) as tables:
+                docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+                results.append(tables.pop())  # the next stage reads it
+        return STAGES[-1][1](spark, docs, sf_dir)
