@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from encore.operators import decline, merging, models, quality, sales
+from encore.operators import activity, charges, decline, merging, models, quality, sales
 from encore.plans.reports import PLACEHOLDER
 from encore.session import run_dir, shared_dir
 from encore.sources.store import load_store
@@ -113,6 +113,19 @@ def reduced_spending_customers(spark: SparkSession, root: str) -> DataFrame:
     return _write(decline.reduced_spending(spending), f"{out}/customers")
 
 
+def customer_month_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's purchases month by month, as a table for churn analysis and model training."""
+    return _write(activity.customer_month_history(load_store(spark, root)), f"{run_dir(spark, 'customer_month_history')}/history")
+
+
+def charged_revenue_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """What was really paid for every line; invoices whose total reaches no line land beside it."""
+    out = run_dir(spark, "charged_revenue_by_line")
+    store = load_store(spark, root)
+    charges.invoices_without_lines(store).write.mode("errorifexists").parquet(f"{out}/invoices_without_lines")
+    return _write(charges.charged_revenue_by_line(store), f"{out}/lines")
+
+
 def invoice_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "invoice_stream_ingest")
     return streams.ingest_table(spark, root, "invoice", "invoice_id", f"{out}/target", f"{out}/checkpoint")

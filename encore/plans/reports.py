@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import affinity, approx, catalogue, customers, decline, hierarchy, products, quality, retention, revenue
+from encore.operators import activity, affinity, approx, catalogue, charges, customers, decline, hierarchy, products, quality, retention, revenue
 from encore.session import shared_dir
 from encore.sources.store import load_store, table_row_counts
 
@@ -271,3 +271,11 @@ def repeat_purchase_by_first_genre(spark: SparkSession, root: str) -> DataFrame:
 
 def lapsed_customer_traits(spark: SparkSession, root: str) -> DataFrame:
     return decline.lapsed_customer_traits(load_store(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return activity.customer_rfm_scores(load_store(spark, root))
+
+
+def weekly_track_chart(spark: SparkSession, root: str) -> DataFrame:
+    return charges.weekly_track_chart(load_store(spark, root))
