@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from encore.operators import activity, charges, decline, merging, models, quality, sales
+from encore.operators import activity, charges, constraints, decline, merging, models, quality, sales
 from encore.plans.reports import PLACEHOLDER
 from encore.session import run_dir, shared_dir
-from encore.sources.store import load_store
+from encore.sources.store import Store, load_store, table_path
 from encore.streaming import jobs as streams
 
 
@@ -126,6 +126,23 @@ def charged_revenue_by_line(spark: SparkSession, root: str) -> DataFrame:
     return _write(charges.charged_revenue_by_line(store), f"{out}/lines")
 
 
+def constrained_store_load(spark: SparkSession, root: str) -> DataFrame:
+    """A copy of the store whose keys all hold, in ``store``; rejected rows and emptied keys land beside it."""
+    out = run_dir(spark, "constrained_store_load")
+    store, copy = load_store(spark, root), Store(spark, f"{out}/store")
+    counts = None
+    for name in constraints.LOAD_ORDER:
+        checked = _write(constraints.checked_rows(store, copy, name), f"{out}/checked/{name}")
+        constraints.kept_rows(name, checked).write.mode("errorifexists").parquet(table_path(f"{out}/store", name))
+        if name in constraints.NEEDED:
+            constraints.rejected_rows(name, checked).write.mode("errorifexists").parquet(f"{out}/rejected/{name}")
+        if name in constraints.EMPTIED:
+            constraints.emptied_keys(name, checked).write.mode("append").parquet(f"{out}/emptied_keys")
+        row = constraints.load_counts(store, name, checked)
+        counts = row if counts is None else counts.unionByName(row)
+    return _write(counts, f"{out}/counts")
+
+
 def invoice_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "invoice_stream_ingest")
     return streams.ingest_table(spark, root, "invoice", "invoice_id", f"{out}/target", f"{out}/checkpoint")
