@@ -138,3 +138,14 @@ def test_purchase_gaps_match_brute_force(spark):
             key = (country.get(b[1]), (b[2].date() - a[2].date()).days)
             want[key] = want.get(key, 0) + 1
     assert got == want
+
+
+def test_whole_report_removes_shuffle_files_after_each_result(spark, small_dir, monkeypatch):
+    from encore.plans import business_report
+
+    setting, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    before = spark.conf.get(setting)
+    job = lambda session, store: seen.append(session.conf.get(setting)) or store.genre
+    monkeypatch.setattr(business_report, "ANALYSES", (("genres", "genres", job),))
+    assert business_report.business_questions_report(spark, small_dir).count() == 1
+    assert seen == ["true"] and spark.conf.get(setting) == before
