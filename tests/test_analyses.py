@@ -140,6 +140,16 @@ def test_purchase_gaps_match_brute_force(spark):
     assert got == want
 
 
+def test_affinity_pairs_numbers_instead_of_names(spark, small_dir, monkeypatch):
+    from encore.sources.store import load_store
+
+    kinds, pair = [], A.pair_counts
+    monkeypatch.setattr(A, "pair_counts", lambda rows, *more: kinds.append(dict(rows.dtypes)["label"]) or pair(rows, *more))
+    A.affinity(load_store(spark, small_dir), "album")
+    assert kinds == ["bigint"]
+
+
+
 def test_whole_report_removes_shuffle_files_after_each_result(spark, small_dir, monkeypatch):
     from encore.plans import business_report
 
