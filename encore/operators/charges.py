@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.money import as_money, line_revenue
-from encore.operators.basics import invoices, lines, revenue_lines
+from encore.operators.basics import by_invoice, invoices, lines, revenue_lines
 from encore.sources.store import Store
 
 
@@ -22,7 +22,7 @@ def charged_revenue_by_line(store: Store) -> DataFrame:
     columns = ["invoice_line_id", "invoice_id", "track_id", list_cents.alias("listed")]
     total = invoices(store).select("invoice_id", (F.col("total") * 100).cast("decimal(12,0)").alias("total"))
     # One shuffle by invoice removes copies, finds the total and shares it. Lines without an invoice id take no part.
-    keyed = store.invoice_line.where("invoice_id IS NOT NULL").repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
+    keyed = by_invoice(store, store.invoice_line.where("invoice_id IS NOT NULL")).dropDuplicates(["invoice_id", "invoice_line_id"])
     joined = keyed.select(*columns).join(total, "invoice_id", "left")
     own = Window.partitionBy("invoice_id")
     shares = (

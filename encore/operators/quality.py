@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import email_key, tidy
+from encore.operators.basics import invoice_keys, invoices, lines
 from encore.sources.schemas import FOREIGN_KEYS
 from encore.sources.store import Store
 
@@ -299,7 +300,7 @@ def tag_invoices(store: Store) -> DataFrame:
     A header fails when its customer is missing or unknown, or its date or
     total is missing.
     """
-    inv = store.invoice.dropDuplicates(["invoice_id"])
+    inv = invoices(store)
     known = store.store_customer.select("customer_id").distinct().withColumn("known", F.lit(True))
     checked = inv.join(known, "customer_id", "left")
     reason = (
@@ -317,10 +318,9 @@ def tag_invoice_lines(store: Store) -> DataFrame:
     A line fails when its invoice or track is unknown or its price is
     missing; quantity 0 is accepted.
     """
-    lines = store.invoice_line.dropDuplicates(["invoice_line_id"])
-    inv = store.invoice.select("invoice_id").distinct().withColumn("has_invoice", F.lit(True))
+    inv = invoice_keys(store).withColumn("has_invoice", F.lit(True))
     trk = store.track.select("track_id").withColumn("has_track", F.lit(True))
-    checked = lines.join(inv, "invoice_id", "left").join(trk, "track_id", "left")
+    checked = lines(store).join(inv, "invoice_id", "left").join(trk, "track_id", "left")
     reason = (
         F.when(F.col("has_invoice").isNull(), F.lit("unknown invoice_id"))
         .when(F.col("has_track").isNull(), F.lit("unknown track_id"))

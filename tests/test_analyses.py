@@ -140,6 +140,18 @@ def test_purchase_gaps_match_brute_force(spark):
     assert got == want
 
 
+def test_sales_rows_are_dealt_into_more_parts_as_they_grow(spark, small_dir, monkeypatch):
+    """A task holds a bounded number of invoices, whatever the size of the store."""
+    from encore.operators import basics
+    from encore.sources.store import load_store
+
+    store = load_store(spark, small_dir)
+    monkeypatch.setattr(basics, "INVOICES_PER_PART", 50)
+    parts = store.invoice.count() // 50 + 1
+    assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert basics.lines(store).rdd.getNumPartitions() == basics.invoices(store).rdd.getNumPartitions() == parts
+
+
 def test_affinity_pairs_numbers_instead_of_names(spark, small_dir, monkeypatch):
     from encore.sources.store import load_store
 
@@ -149,7 +161,6 @@ def test_affinity_pairs_numbers_instead_of_names(spark, small_dir, monkeypatch):
     assert kinds == ["bigint"]
 
 
-
 def test_whole_report_removes_shuffle_files_after_each_result(spark, small_dir, monkeypatch):
     from encore.plans import business_report
 
