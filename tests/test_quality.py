@@ -146,3 +146,10 @@ def test_clean_line_load_writes_both_outcomes_in_one_table(spark, odd_dir):
     assert quarantine.count() == rejected.count() > 0
     assert quarantine.where("reason IS NULL").count() == 0
     assert clean.columns == load_store(spark, odd_dir).invoice_line.columns
+
+
+def test_orphans_found_from_dangling_keys_alone(spark, odd_dir):
+    store = load_store(spark, odd_dir)
+    few = Q.dangling_keys(Q.key_checks(store))
+    assert few.where("found OR key IS NULL").isEmpty()
+    assert sorted(rows_of(Q.orphan_rows(store, checks=few)), key=repr) == sorted(rows_of(Q.orphan_rows(store)), key=repr)
