@@ -170,3 +170,14 @@ def test_whole_report_removes_shuffle_files_after_each_result(spark, small_dir,
     monkeypatch.setattr(business_report, "ANALYSES", (("genres", "genres", job),))
     assert business_report.business_questions_report(spark, small_dir).count() == 1
     assert seen == ["true"] and spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("count", ["lines", "baskets"])
+def test_affinity_pairs_only_labels_that_can_reach_the_top(spark, sf_dir, monkeypatch, count):
+    """However few labels are paired at first, the top is that of all pairs."""
+    store, paired, pair = load_store(spark, sf_dir), [], A.pair_counts
+    monkeypatch.setattr(A, "pair_counts", lambda rows, *more: paired.append(rows.select("label").distinct().count()) or pair(rows, *more))
+    everything = A.affinity(store, "album", count=count, start_rank=10**6).collect()
+    for start_rank in (2, 30):
+        assert A.affinity(store, "album", count=count, start_rank=start_rank).collect() == everything
+    assert min(paired) < max(paired) == paired[0]
