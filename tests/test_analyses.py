@@ -181,3 +181,16 @@ def test_affinity_pairs_only_labels_that_can_reach_the_top(spark, sf_dir, monkey
     for start_rank in (2, 30):
         assert A.affinity(store, "album", count=count, start_rank=start_rank).collect() == everything
     assert min(paired) < max(paired) == paired[0]
+
+
+def test_rare_pairs_are_counted_once(spark):
+    from itertools import combinations
+
+    baskets = {i: sorted({0, 1, i, i + 3, i + 4}) for i in range(6)}
+    rows = [(i, label) for i, labels in baskets.items() for label in labels]
+    got = A.rare_pair_counts(spark.createDataFrame(rows, "invoice_id long, label long"), 60, chunk=2).collect()
+    want: dict[tuple[int, int], int] = {}
+    for labels in baskets.values():
+        for pair in combinations(labels, 2):
+            want[pair] = want.get(pair, 0) + 1
+    assert {(r.label_1, r.label_2): r.times_bought_together for r in got} == want and len(got) == len(want)
