@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import corpus_pipeline
+from encore.session import shared_dir
 
 from tests.llm.rows import words
 
@@ -27,8 +28,10 @@ def test_every_document_is_accounted_for(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
+    runs = os.path.join(shared_dir(spark).removeprefix("file:").rsplit("/", 1)[0], "encore-runs")
+    earlier = set(os.listdir(runs)) if os.path.isdir(runs) else set()  # other jobs of this session keep theirs
     left = Counter(r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
     assert left == Counter([None, 1, 202, *range(60)])  # each row of the repeated document
-    runs = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:").rsplit("/", 1)[0], "encore-runs")
-    assert not [f for f in os.listdir(runs) if f.startswith(("quality-classifier", "sketches", "source-mixing"))]
-    assert [f for f in os.listdir(runs) if f.startswith("corpus-token-ids")]
+    written = set(os.listdir(runs)) - earlier
+    assert not [f for f in written if f.startswith(("quality-classifier", "sketches", "source-mixing"))]
+    assert [f for f in written if f.startswith("corpus-token-ids")]
