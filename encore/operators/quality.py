@@ -321,18 +321,32 @@ def tag_invoices(store: Store) -> DataFrame:
     return checked.select(*store.invoice.columns, reason.alias("reason"))
 
 
-def tag_invoice_lines(store: Store) -> DataFrame:
+def exceptional_tracks(store: Store) -> DataFrame:
+    """Sold track ids that do not name exactly one track: ``track_id`` and whether it is ``known``.
+
+    An unknown id has one row, a repeated one a row per stored track. There are
+    usually few, so that, stored by themselves, Spark can send them to every
+    task and the lines stay where they are.
+    """
+    stored = store.track.groupBy("track_id").agg(F.count("*").alias("n"))
+    sold = store.invoice_line.select("track_id").distinct().join(stored, "track_id", "left")
+    rows = F.sequence(F.lit(1), F.coalesce(F.col("n").cast("int"), F.lit(1)))
+    return sold.where("n IS NULL OR n > 1").select("track_id", F.col("n").isNotNull().alias("known"), F.explode(rows)).drop("col")
+
+
+def tag_invoice_lines(store: Store, exceptions: DataFrame | None = None) -> DataFrame:
     """Each invoice line once, with the first failing ``reason`` (NULL when accepted).
 
     A line fails when its invoice or track is unknown or its price is
-    missing; quantity 0 is accepted.
+    missing; quantity 0 is accepted. ``exceptions`` is a stored
+    :func:`exceptional_tracks` result.
     """
     inv = invoice_keys(store).withColumn("has_invoice", F.lit(True))
-    trk = store.track.select("track_id").withColumn("has_track", F.lit(True))
-    checked = lines(store).join(inv, "invoice_id", "left").join(trk, "track_id", "left")
+    exceptions = exceptional_tracks(store) if exceptions is None else exceptions
+    checked = lines(store).join(inv, "invoice_id", "left").join(exceptions, "track_id", "left")
     reason = (
         F.when(F.col("has_invoice").isNull(), F.lit("unknown invoice_id"))
-        .when(F.col("has_track").isNull(), F.lit("unknown track_id"))
+        .when(F.col("track_id").isNull() | ~F.coalesce("known", F.lit(True)), F.lit("unknown track_id"))
         .when(F.col("unit_price").isNull(), F.lit("missing unit_price"))
     )
     return checked.select(*store.invoice_line.columns, reason.alias("reason"))

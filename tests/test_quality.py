@@ -7,7 +7,7 @@ import pytest
 from encore.operators import hierarchy as H
 from encore.operators import quality as Q
 from encore.session import shared_dir
-from encore.sources.store import load_store
+from encore.sources.store import Store, load_store
 
 from tests.compare import assert_matches_sql, rows_of
 
@@ -153,3 +153,26 @@ def test_orphans_found_from_dangling_keys_alone(spark, odd_dir):
     few = Q.dangling_keys(Q.key_checks(store))
     assert few.where("found OR key IS NULL").isEmpty()
     assert sorted(rows_of(Q.orphan_rows(store, checks=few)), key=repr) == sorted(rows_of(Q.orphan_rows(store)), key=repr)
+
+
+def test_lines_stay_in_place_when_their_tracks_are_checked(spark, tmp_path):
+    track = spark.range(1, 200_001).selectExpr("id AS track_id", "id % 5 AS genre_id")
+    line = [(1, 1, 7, 1), (1, 1, 7, 1), (2, 1, 200_001, 1), (3, 2, 8, 1), (4, 1, None, 1), (5, 1, 9, None)]
+    frames = {
+        "invoice": spark.createDataFrame([(1,)], "invoice_id long"),
+        "invoice_line": spark.createDataFrame(line, "invoice_line_id long, invoice_id long, track_id long, unit_price int"),
+        "track": track,
+    }
+    for name, table in frames.items():
+        table.write.parquet(f"{tmp_path}/{name}")
+    store = Store(spark, frames={name: spark.read.parquet(f"{tmp_path}/{name}") for name in frames})
+    Q.exceptional_tracks(store).write.parquet(f"{tmp_path}/exceptions")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")  # less than all track ids
+    try:
+        tagged = Q.tag_invoice_lines(store, spark.read.parquet(f"{tmp_path}/exceptions"))
+        assert "hashpartitioning(track_id" not in tagged._jdf.queryExecution().executedPlan().toString()
+        reasons = {r.invoice_line_id: r.reason for r in tagged.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert reasons == {1: None, 2: "unknown track_id", 3: "unknown invoice_id", 4: "unknown track_id", 5: "missing unit_price"}
