@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.basics import invoices, lines, looked_up
+from encore.operators.basics import by_invoice, invoices, lines, looked_up
 from encore.sources.store import Store
 
 #: Per table, parents first: its foreign keys with their parent tables. A broken key is emptied, or costs the row where it is needed.
@@ -26,23 +26,43 @@ LOAD_ORDER = (
 )
 
 
-def _ids(table: DataFrame) -> DataFrame:
-    """The distinct ids of a parent table, which are in its first column."""
-    return table.select(F.col(table.columns[0]).alias("parent_id")).distinct().withColumn("found", F.lit(True))
+def _keys(name: str) -> dict[str, str]:
+    return {**EMPTIED.get(name, {}), **NEEDED.get(name, {})}
 
 
-def checked_rows(store: Store, copy: Store, name: str) -> DataFrame:
-    """Each row of a table once, with ``broken``: the names of its keys that name no row of ``copy``.
+def _distinct(store: Store, table: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a column. Invoice ids seldom repeat within a file, so they are dealt before they are compared."""
+    ids = table.select(key)
+    return (by_invoice(store, ids) if key == "invoice_id" else ids).distinct().withColumnRenamed(key, "value")
+
+
+def dangling_values(store: Store, copy: Store, name: str) -> DataFrame:
+    """The values of a table's foreign keys that name no row of ``copy``: ``key``, ``value``, each once.
 
     ``copy`` holds the parent tables as already loaded, without their rejected rows.
-    A NULL key is not broken. Copies of an invoice or a line yield one row.
+    NULL is not dangling. There are usually few values, so that, stored by
+    themselves, Spark can send them to every task and the table's rows stay in place.
+    """
+    found = store.spark.createDataFrame([], "key string, value bigint")
+    for key, parent in _keys(name).items():
+        parents = store.table(name) if parent == name else copy.table(parent)
+        values = _distinct(store, store.table(name), key).where("value IS NOT NULL")
+        missing = values.join(_distinct(store, parents, parents.columns[0]), "value", "left_anti")
+        found = found.unionByName(missing.select(F.lit(key).alias("key"), "value"))
+    return found
+
+
+def checked_rows(store: Store, dangling: DataFrame, name: str) -> DataFrame:
+    """Each row of a table once, with ``broken``: the names of its keys whose value is among the :func:`dangling_values`.
+
+    Copies of an invoice or a line yield one row.
     """
     rows = {"invoice": invoices, "invoice_line": lines}.get(name, lambda s: s.table(name))(store)
     columns, broken = rows.columns, []
-    for key, parent in {**EMPTIED.get(name, {}), **NEEDED.get(name, {})}.items():
-        parents = _ids(store.table(name) if parent == name else copy.table(parent))
-        rows = looked_up(rows, parents, key, "parent_id").withColumnRenamed("found", f"{key}_found")
-        broken.append(F.when(F.col(key).isNotNull() & F.col(f"{key}_found").isNull(), F.lit(key)))
+    for key in _keys(name):
+        values = dangling.where(F.col("key") == key).select("value", F.lit(True).alias(f"{key}_dangling"))
+        rows = looked_up(rows, values, key, "value")
+        broken.append(F.when(F.col(f"{key}_dangling"), F.lit(key)))
     return rows.select(*columns, F.array_compact(F.array(*broken)).cast("array<string>").alias("broken"))
 
 
