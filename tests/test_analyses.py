@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from encore.operators import affinity as A
 from encore.operators import customers as C
 from encore.operators import retention as R
 from encore.operators import revenue as V
-from encore.sources.store import load_store
+from encore.sources.store import Store, load_store
 
 from tests.compare import assert_matches_sql, rows_of
 
@@ -143,7 +145,7 @@ def test_purchase_gaps_match_brute_force(spark):
 def test_sales_rows_are_dealt_into_more_parts_as_they_grow(spark, small_dir, monkeypatch):
     """A task holds a bounded number of invoices, whatever the size of the store."""
     from encore.operators import basics
-    from encore.sources.store import load_store
+    from encore.sources.store import Store, load_store
 
     store = load_store(spark, small_dir)
     monkeypatch.setattr(basics, "INVOICES_PER_PART", 50)
@@ -153,7 +155,7 @@ def test_sales_rows_are_dealt_into_more_parts_as_they_grow(spark, small_dir, mon
 
 
 def test_affinity_pairs_numbers_instead_of_names(spark, small_dir, monkeypatch):
-    from encore.sources.store import load_store
+    from encore.sources.store import Store, load_store
 
     kinds, pair = [], A.pair_counts
     monkeypatch.setattr(A, "pair_counts", lambda rows, *more: kinds.append(dict(rows.dtypes)["label"]) or pair(rows, *more))
@@ -194,3 +196,22 @@ def test_rare_pairs_are_counted_once(spark):
         for pair in combinations(labels, 2):
             want[pair] = want.get(pair, 0) + 1
     assert {(r.label_1, r.label_2): r.times_bought_together for r in got} == want and len(got) == len(want)
+
+
+def test_tracks_are_looked_up_after_lines_are_summed(spark):
+    line = [(1, 1, 7, 2, 1), (2, 2, 7, 2, 1), (3, 1, 8, 3, 1), (4, 1, 99, 9, 1), (5, 3, 8, 1, 1)]  # no track 99
+    frames = {
+        "invoice": spark.createDataFrame([(1, 10), (2, 10), (3, 99)], "invoice_id long, customer_id long"),
+        "invoice_line": spark.createDataFrame(line, "invoice_line_id long, invoice_id long, track_id long, unit_price int, quantity int"),
+        "track": spark.createDataFrame([(7, "A"), (8, "B")], "track_id long, name string"),
+        "store_customer": spark.createDataFrame([(10,)], "customer_id long"),
+    }
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many tracks to send to every task
+    try:
+        top = C.top_track_per_customer(Store(spark, frames=frames))
+        plan = top._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"\[track_id#\d+L?\], \[track_id#\d+L?\], LeftSemi", plan).start() < plan.index("partial_sum")
+        assert [tuple(r) for r in top.collect()] == [(10, "A", 4)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
